@@ -15,6 +15,7 @@ from tripflow.operators.windows import filter_window, route_rows, window_bounds
 from tripflow.plans.guard import count_loaded as count_loaded_windows
 from tripflow.plans.guard import loaded_run_dates, run_date_calendar, window_row_counts
 from tripflow.plans.load import backfill, load_window, plan_appends, repair_window
+from tripflow.queries import sql_parts as sql
 from tripflow.queries.tables import (
     FIRST_RUN,
     LAST_RUN,
@@ -272,3 +273,161 @@ def replay_runs_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     running = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return runs.withColumn("fact_rows", (F.lit(start_rows) + F.sum("rows_appended").over(running)).cast("bigint"))
+
+
+# DuckDB statements of what each query returns, over views of the same tables.
+_F = sql.FACT_COLUMNS_SQL
+_STAGED = "WITH " + sql.conformed_cte() + ",\n" + sql.staged_cte() + ",\n" + sql.PRELOADED_CTE + "\n"
+
+COUNT_LOADED_SQL = f"""
+WITH {sql.CALENDAR_CTE},
+counts AS (SELECT {sql.RUN_DATE} AS run_date, count(*) AS n FROM loaded_trips GROUP BY 1)
+SELECT c.run_date, CAST(coalesce(n, 0) AS BIGINT) AS n, coalesce(n, 0) > 0 AS loaded
+FROM calendar c LEFT JOIN counts USING (run_date)
+"""
+
+UNLOADED_WINDOWS_SQL = (
+    _STAGED
+    + f""", {sql.CALENDAR_CTE},
+distinct_staged AS (SELECT DISTINCT {_F}, load_date FROM staged)
+SELECT c.run_date, CAST(count(d.load_date) AS BIGINT) AS staged_rows
+FROM calendar c LEFT JOIN distinct_staged d ON d.load_date = c.run_date
+WHERE c.run_date NOT IN (SELECT run_date FROM preloaded WHERE run_date IS NOT NULL)
+GROUP BY c.run_date
+"""
+)
+
+QUARANTINE_REJECTED_ROWS_SQL = (
+    "WITH "
+    + sql.conformed_cte()
+    + ",\n"
+    + sql.PRELOADED_CTE
+    + f""",
+reasons AS (
+  SELECT {_F},
+    CASE
+      WHEN tpep_pickup_datetime IS NULL THEN 'null_pickup'
+      WHEN {sql.RUN_DATE} NOT BETWEEN {sql.FIRST_RUN_SQL} AND {sql.LAST_RUN_SQL} THEN 'no_run_date'
+      WHEN trip_period <> strftime({sql.RUN_DATE}, '%Y-%m') THEN 'other_month'
+      WHEN {sql.RUN_DATE} IN (SELECT run_date FROM preloaded WHERE run_date IS NOT NULL) THEN 'window_loaded'
+    END AS reason
+  FROM conformed
+),
+grouped AS (SELECT {_F}, reason, count(*) AS copies FROM reasons GROUP BY ALL)
+SELECT trip_period AS file_month, coalesce(reason, 'duplicate') AS reason,
+       CAST(sum(CASE WHEN reason IS NULL THEN copies - 1 ELSE copies END) AS BIGINT) AS n
+FROM grouped GROUP BY 1, 2 HAVING n > 0
+"""
+)
+
+LATE_ROWS_IGNORED_SQL = (
+    _STAGED
+    + f""", arrival AS (SELECT load_date, min(delivered_at) AS first_arrival FROM staged GROUP BY 1)
+SELECT trip_period AS file_month, s.delivered_at, count(*) AS n
+FROM staged s JOIN arrival a USING (load_date)
+WHERE s.load_date IN (SELECT run_date FROM preloaded WHERE run_date IS NOT NULL) OR a.first_arrival < s.delivered_at
+GROUP BY 1, 2
+"""
+)
+
+BACKFILL_YEAR_SQL = sql.backfilled_prefix() + f"SELECT {_F}, load_date FROM fact"
+BACKFILL_EXACT_FARES_SQL = sql.backfilled_prefix(round_fares=False) + f"SELECT {_F}, load_date FROM fact"
+BACKFILL_ADJACENT_FILES_SQL = sql.backfilled_prefix(adjacent_files=True) + f"SELECT {_F}, load_date FROM fact"
+
+WINDOW_COVERAGE_SQL = (
+    sql.backfilled_prefix()
+    + f""", {sql.CALENDAR_CTE},
+offered AS (SELECT load_date AS run_date, count(*) AS source_rows FROM staged GROUP BY 1),
+after AS (SELECT {sql.RUN_DATE} AS run_date, count(*) AS fact_rows FROM fact GROUP BY 1)
+SELECT c.run_date, CAST(coalesce(source_rows, 0) AS BIGINT) AS source_rows,
+       CAST(coalesce(fact_rows, 0) AS BIGINT) AS fact_rows,
+       CASE WHEN c.run_date IN (SELECT run_date FROM preloaded WHERE run_date IS NOT NULL) THEN 'preloaded'
+            WHEN coalesce(fact_rows, 0) > 0 THEN 'appended' ELSE 'empty' END AS status
+FROM calendar c LEFT JOIN offered USING (run_date) LEFT JOIN after USING (run_date)
+"""
+)
+
+
+def _one_window_sql(run_date: str) -> str:
+    """Fact rows in one run's window after its guarded load."""
+    window = sql.window_predicate(run_date)
+    return (
+        "WITH "
+        + sql.conformed_cte()
+        + ",\n"
+        + sql.staged_cte(first=f"DATE '{run_date}'", last=f"DATE '{run_date}'")
+        + f"""
+SELECT {_F}, load_date FROM loaded_trips WHERE {window}
+UNION ALL
+SELECT DISTINCT {_F}, load_date FROM staged
+WHERE NOT EXISTS (SELECT 1 FROM loaded_trips WHERE {window})
+"""
+    )
+
+
+LOAD_WINDOW_SQL = _one_window_sql("2021-03-31")
+LOAD_WINDOW_SKIP_SQL = _one_window_sql("2021-01-15")
+
+EXTRACT_WINDOW_SQL = (
+    "WITH "
+    + sql.conformed_cte()
+    + ",\n"
+    + sql.staged_cte(first="DATE '2021-03-31'", last="DATE '2021-03-31'")
+    + f"\nSELECT {_F} FROM staged"
+)
+
+LOAD_MISSING_MONTH_SQL = f"SELECT {_F}, load_date FROM loaded_trips"
+
+REPAIR_WINDOW_SQL = (
+    "WITH "
+    + sql.conformed_cte()
+    + ",\n"
+    + sql.staged_cte(first="DATE '2021-02-20'", last="DATE '2021-02-20'")
+    + f"""
+SELECT {_F}, load_date FROM loaded_trips WHERE load_date <> DATE '2021-02-20'
+UNION ALL
+SELECT DISTINCT {_F}, load_date FROM staged
+"""
+)
+
+APPEND_FACT_SQL = (
+    "WITH "
+    + sql.conformed_cte()
+    + ",\n"
+    + sql.staged_cte(first="DATE '2021-03-01'", last="DATE '2021-03-03'")
+    + f"\nSELECT DISTINCT {_F}, load_date FROM staged"
+)
+
+BACKFILL_RANGE_SQL = (
+    "WITH "
+    + sql.conformed_cte()
+    + ",\n"
+    + sql.staged_cte(first="DATE '2021-02-26'", last="DATE '2021-03-03'")
+    + ",\n"
+    + sql.PRELOADED_CTE
+    + ",\n"
+    + sql.APPENDED_CTE
+    + f"""
+SELECT {_F}, load_date FROM loaded_trips WHERE load_date BETWEEN DATE '2021-02-26' AND DATE '2021-03-03'
+UNION ALL
+SELECT {_F}, load_date FROM appended
+"""
+)
+
+REPLAY_RUNS_IN_ORDER_SQL = (
+    _STAGED
+    + f""", {sql.CALENDAR_CTE},
+appended AS (
+  SELECT load_date AS run_date, count(*) AS n FROM (SELECT DISTINCT {_F}, load_date FROM staged) GROUP BY 1
+),
+runs AS (
+  SELECT c.run_date,
+         CASE WHEN p.run_date IS NOT NULL THEN 'skipped' ELSE 'loaded' END AS action,
+         CAST(CASE WHEN p.run_date IS NOT NULL THEN 0 ELSE coalesce(a.n, 0) END AS BIGINT) AS rows_appended
+  FROM calendar c LEFT JOIN preloaded p ON p.run_date = c.run_date LEFT JOIN appended a ON a.run_date = c.run_date
+)
+SELECT run_date, action, rows_appended,
+       CAST((SELECT count(*) FROM loaded_trips) + sum(rows_appended) OVER (ORDER BY run_date) AS BIGINT) AS fact_rows
+FROM runs
+"""
+)

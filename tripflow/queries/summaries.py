@@ -10,6 +10,7 @@ from tripflow.operators import rollups
 from tripflow.operators.rollups import DAILY, MONTHLY
 from tripflow.plans.guard import loaded_run_dates
 from tripflow.plans.load import plan_appends
+from tripflow.queries import sql_parts as sql
 from tripflow.queries.tables import (
     FIRST_RUN,
     LAST_RUN,
@@ -140,3 +141,90 @@ def daily_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly summary upserted for the file months the year backfill touched."""
     return _merged(spark, tables_dir, MONTHLY)
+
+
+# DuckDB statements of what each query returns, over views of the same tables.
+_AFTER = sql.backfilled_prefix()
+_DAY = "CAST(tpep_pickup_datetime AS DATE)"
+
+ENRICH_TRIPS_SQL = (
+    _AFTER
+    + f"""SELECT {sql.FACT_COLUMNS_SQL}, load_date,
+       {_DAY} AS date,
+       date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 AS trip_duration_minutes,
+       CASE WHEN airport_fee > 0 THEN 1 ELSE 0 END AS is_trip_using_airport,
+       CASE WHEN tip_amount > 0 THEN 1 ELSE 0 END AS is_receiving_tip,
+       improvement_surcharge + congestion_surcharge AS all_surcharge
+FROM fact"""
+)
+
+DAILY_TRIPS_AFTER_BACKFILL_SQL = _AFTER + sql.summary_body(*sql.DAILY_KEY)
+MONTHLY_TRIPS_AFTER_BACKFILL_SQL = _AFTER + sql.summary_body(*sql.MONTHLY_KEY)
+REFRESH_DAILY_TRIPS_SQL = sql.EXISTING_FACT_PREFIX + sql.summary_body(*sql.DAILY_KEY)
+REFRESH_MONTHLY_TRIPS_SQL = sql.EXISTING_FACT_PREFIX + sql.summary_body(*sql.MONTHLY_KEY)
+DAILY_EXACT_FARES_SQL = sql.backfilled_prefix(round_fares=False) + sql.summary_body(*sql.DAILY_KEY)
+DAILY_ADJACENT_FILES_SQL = sql.backfilled_prefix(adjacent_files=True) + sql.summary_body(*sql.DAILY_KEY)
+METRICS_WITH_TOP_PAYMENT_SQL = DAILY_TRIPS_AFTER_BACKFILL_SQL
+DAILY_SUMMARY_MERGE_SQL = DAILY_TRIPS_AFTER_BACKFILL_SQL
+MONTHLY_SUMMARY_MERGE_SQL = MONTHLY_TRIPS_AFTER_BACKFILL_SQL
+
+
+def _metrics_sql(key: str) -> str:
+    return (
+        _AFTER
+        + f""", base AS (
+  SELECT *, {key} AS date,
+         date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 AS dur
+  FROM fact
+)
+SELECT date, count(*) AS num_trips, sum(dur) AS total_duration, avg(dur) AS avg_duration,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passenger, avg(passenger_count) AS avg_passenger,
+       sum(fare_amount) AS total_fares, avg(fare_amount) AS avg_fares,
+       count(*) FILTER (WHERE tip_amount > 0) AS count_tips, sum(tip_amount) AS total_tips,
+       avg(tip_amount) AS avg_tips, sum(improvement_surcharge + congestion_surcharge) AS total_surcharges,
+       count(*) FILTER (WHERE airport_fee > 0) AS count_to_airport, sum(airport_fee) AS total_airport_fee
+FROM base GROUP BY date
+"""
+    )
+
+
+PERIOD_METRICS_DAILY_SQL = _metrics_sql(_DAY)
+PERIOD_METRICS_MONTHLY_SQL = _metrics_sql("trip_period")
+
+PAYMENT_TYPE_COUNTS_DAILY_SQL = _AFTER + f"SELECT {_DAY} AS date, payment_type, count(*) AS n FROM fact GROUP BY 1, 2"
+
+PAYMENT_RANKS_DAILY_SQL = (
+    _AFTER
+    + f"""SELECT date, payment_type, n, CAST(rank() OVER (PARTITION BY date ORDER BY n DESC) AS INTEGER) AS payment_rank
+FROM (SELECT {_DAY} AS date, payment_type, count(*) AS n FROM fact GROUP BY 1, 2)"""
+)
+
+
+def _top_sql(key: str) -> str:
+    return (
+        _AFTER
+        + f"""SELECT date, payment_type AS most_payment_type FROM (
+  SELECT date, payment_type, rank() OVER (PARTITION BY date ORDER BY n DESC) AS r
+  FROM (SELECT {key} AS date, payment_type, count(*) AS n FROM fact GROUP BY 1, 2)
+) WHERE r = 1"""
+    )
+
+
+TOP_PAYMENT_TYPE_DAILY_SQL = _top_sql(_DAY)
+TOP_PAYMENT_TYPE_MONTHLY_SQL = _top_sql("trip_period")
+
+TIED_PAYMENT_DAYS_SQL = (
+    _AFTER
+    + f"""SELECT date, count(*) AS n_winners, max(n) AS top_count FROM (
+  SELECT date, n, rank() OVER (PARTITION BY date ORDER BY n DESC) AS r
+  FROM (SELECT {_DAY} AS date, payment_type, count(*) AS n FROM fact GROUP BY 1, 2)
+) WHERE r = 1 GROUP BY date HAVING count(*) > 1"""
+)
+
+REFRESH_SUMMARIES_ONE_SCAN_SQL = f"""
+SELECT 'daily' AS grain, strftime(date, '%Y-%m-%d') AS date, * EXCLUDE (date)
+FROM ({DAILY_TRIPS_AFTER_BACKFILL_SQL})
+UNION ALL
+SELECT 'monthly' AS grain, date, * EXCLUDE (date)
+FROM ({MONTHLY_TRIPS_AFTER_BACKFILL_SQL})
+"""

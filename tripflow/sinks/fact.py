@@ -11,9 +11,7 @@ behind for the guard to mistake as loaded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tripflow.schema import LOAD_DATE, PICKUP, STORED_FACT_COLUMNS, STORED_FACT_SCHEMA
+from tripflow.schema import LOAD_DATE, STORED_FACT_COLUMNS, STORED_FACT_SCHEMA
 
 
 class FactTable:
@@ -37,10 +35,14 @@ class FactTable:
     @staticmethod
     def _layout(rows: DataFrame) -> DataFrame:
         """Select by name, ``load_date`` last, and cluster rows by window so
-        that each task writes few, large files: a range split on
-        ``(load_date, pickup)`` spreads even a very busy day over several
-        tasks instead of one."""
-        return rows.select(*STORED_FACT_COLUMNS).repartitionByRange(F.col(LOAD_DATE), F.col(PICKUP))
+        that each task writes few, large files.
+
+        The ``rebalance`` hint hash-clusters by ``load_date`` and lets adaptive
+        execution merge small windows and split a very busy window into
+        several tasks of the advisory size, so one hot day never lands in a
+        single task and no sampling pass is needed.
+        """
+        return rows.select(*STORED_FACT_COLUMNS).hint("rebalance", LOAD_DATE)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, matched to columns by name."""

@@ -24,6 +24,15 @@ def as_stored(summary: DataFrame, grain: str) -> DataFrame:
     )
 
 
+def _sorted_small(rows: DataFrame) -> DataFrame:
+    """Summary rows in one sorted task.  A summary has a few rows per period
+    (its size grows with the calendar, not with the trips), so one task
+    writes it without a range-sampling pass."""
+    return rows.coalesce(1).sortWithinPartitions(
+        "grain", "date", F.col("most_payment_type").asc_nulls_last()
+    )
+
+
 class SummaryStore:
     """Both summaries at ``path``."""
 
@@ -73,7 +82,7 @@ class SummaryStore:
         for part in parts[1:]:
             rows = rows.unionByName(part)
         (
-            rows.orderBy("grain", "date", F.col("most_payment_type").asc_nulls_last())
+            _sorted_small(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("grain")
@@ -98,7 +107,7 @@ class SummaryStore:
             .checkpoint(eager=True)
         )
         (
-            merged.orderBy("grain", "date", F.col("most_payment_type").asc_nulls_last())
+            _sorted_small(merged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("grain")
