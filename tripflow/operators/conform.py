@@ -29,12 +29,13 @@ _FLOATING = (T.FloatType, T.DoubleType)
 def _convert(col: Column, source_type: T.DataType, target: str, name: str, round_fares: bool) -> Column:
     floating = isinstance(source_type, _FLOATING)
     if target == "int":
+        # Half away from zero, NaN as NULL (see round_half_away).
         value = round_half_away(col) if floating else col
         return value.cast("int")
     if target == "double":
         value = nan_to_null(col.cast("double")) if floating else col.cast("double")
         if name == "fare_amount" and round_fares:
-            value = round_half_away(value)
+            value = F.round(value, 0)
         return value
     if target == "timestamp_ntz":
         return col if isinstance(source_type, T.TimestampNTZType) else col.cast("timestamp_ntz")
