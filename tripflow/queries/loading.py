@@ -14,7 +14,7 @@ from tripflow.operators.deliveries import late_rows
 from tripflow.operators.windows import filter_window, route_rows, window_bounds
 from tripflow.plans.guard import count_loaded as count_loaded_windows
 from tripflow.plans.guard import loaded_run_dates, run_date_calendar, window_row_counts
-from tripflow.plans.load import backfill, load_window, plan_appends, repair_window
+from tripflow.plans.load import backfill, load_window, plan_appends, repair_window, stage_rows
 from tripflow.queries import sql_parts as sql
 from tripflow.queries.tables import (
     FIRST_RUN,
@@ -143,10 +143,9 @@ def extract_window(spark: SparkSession, tables_dir: str, run_date: str = "2021-0
     The rows are written to the staging table (replacing earlier content),
     read back, and the staging table is dropped afterwards.
     """
-    from tripflow.plans.load import stage_rows
-
     root = new_work_dir(spark, "extract_window")
-    name = stage_rows(spark, route_rows(conformed(spark, tables_dir), run_date, run_date), "staging", shared_location=f"{root}/staging")
+    staged_rows = route_rows(conformed(spark, tables_dir), run_date, run_date)
+    name = stage_rows(spark, staged_rows, "staging", shared_location=f"{root}/staging")
     try:
         # Read the staged rows into a new checkpointed frame so dropping the table is safe.
         staged = spark.table(name).select(*FACT_COLUMNS).checkpoint(eager=True)
