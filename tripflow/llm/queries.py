@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import language_id, packing, quality
 from tripflow.llm.exact_dedup import exact_duplicates
+from tripflow.llm.main_text import extract_main_text
+from tripflow.llm.substring_dedup import drop_repeated_passages
+from tripflow.llm.warc import read_archives, write_archives
+from tripflow.session import new_work_dir
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -59,3 +63,21 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), F.col("accepted").cast("int").alias("predicted")
     )
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(read(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its archive record tells it, after writing all pages to archives."""
+    folder = new_work_dir(spark, "archives")
+    records = read_archives(write_archives(read(spark, tables_dir, "pages"), folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def strip_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier ones, and the hash of what is left."""
+    stripped = drop_repeated_passages(read(spark, tables_dir, "documents"))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
