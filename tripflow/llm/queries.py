@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tripflow.llm import language_id, packing, quality
 from tripflow.llm.exact_dedup import exact_duplicates
 from tripflow.llm.main_text import extract_main_text
+from tripflow.llm.minhash_dedup import near_duplicates
+from tripflow.llm.near_vectors import near_vectors
 from tripflow.llm.substring_dedup import drop_repeated_passages
 from tripflow.llm.warc import read_archives, write_archives
 from tripflow.session import new_work_dir
@@ -81,3 +83,13 @@ def strip_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document repeat earlier ones, and the hash of what is left."""
     stripped = drop_repeated_passages(read(spark, tables_dir, "documents"))
     return stripped.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding its number of near duplicates and its group."""
+    return near_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document its group of near duplicates."""
+    return near_duplicates(read(spark, tables_dir, "documents"))
