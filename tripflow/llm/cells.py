@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import with_membership
+from tripflow.llm.common import stored, with_membership
 
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 200_000
@@ -22,12 +22,12 @@ def in_blocks(members: DataFrame, key: str, id_col: str, block_rows: int = BLOCK
     about twice ``block_rows`` rows, so no bucket lands in one task.  Adds the columns
     ``first``, ``second`` (the cell's blocks) and ``own`` (the row's block).
     """
-    sizes = (
+    sizes = stored(
         members.groupBy(F.col(key).alias("_key"))
         .agg(F.count("*").alias("n"))
         .where("n > 1")
-        .select("_key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
-        .checkpoint()
+        .select("_key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")),
+        "bucket-sizes",
     )
     shared = with_membership(members, F.col(key), sizes.select("_key"), "_shared").where("_shared").drop("_shared")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -15,7 +15,8 @@ PAGE_SLOTS = 1 << 15
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the cluster's shared folder and read them back.
 
-    Cuts the lineage: a lost executor costs a reread, not a recomputation.
+    Cuts the lineage: a lost executor costs a reread, not a recomputation.  Plans stay small
+    in loops too, since nothing that the optimizer inferred about ``rows`` is carried on.
     """
     path = new_work_dir(rows.sparkSession, label)
     rows.write.parquet(path)
@@ -77,38 +78,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     factor, so few passes are needed.  All sides stay distributed.
     """
     left, right = links.columns
-    edges = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a != b").checkpoint()
+    edges = stored(links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a != b"), "links")
     members = None
     turn = 0
     while not edges.isEmpty():
-        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("r"), F.col(c).alias("id"))
-        both = edges.union(edges.select("b", "a"))
-        targets = (
-            both.groupBy("a")
+
+        def rank(column: str, turn: int = turn) -> Column:
+            return F.struct(F.xxhash64(F.lit(turn), F.col(column)).alias("rank"), F.col(column).alias("id"))
+
+        targets = stored(
+            edges.union(edges.select("b", "a"))
+            .groupBy("a")
             .agg(F.min(rank("b")).alias("best"))
-            .select(F.col("a").alias("node"), F.least(rank("a"), F.col("best"))["id"].alias("root"))
-            .checkpoint()
-        )
-        to = lambda c: targets.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
-        edges = (
-            edges.join(to("a"), "a")
-            .join(to("b"), "b")
-            .select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
-            .where("a != b")
-            .distinct()
-            .checkpoint()
+            .select(F.col("a").alias("node"), F.least(rank("a"), F.col("best"))["id"].alias("root")),
+            "targets",
         )
+        edges = edges.join(targets.toDF("a", "a_root"), "a").join(targets.toDF("b", "b_root"), "b")
+        edges = edges.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
+        edges = stored(edges.where("a != b").distinct(), "links")
         if members is None:
             members = targets
         else:
-            onward = targets.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            members = (
-                members.join(onward, "root", "left")
-                .select("node", F.coalesce("next", "root").alias("root"))
-                .checkpoint()
-            )
+            onward = members.join(targets.toDF("root", "next"), "root", "left")
+            members = stored(onward.select("node", F.coalesce("next", "root").alias("root")), "members")
         turn += 1
     if members is None:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    smallest = members.groupBy("root").agg(F.min("node").alias("component")).checkpoint()
+        return edges.toDF("node", "component")
+    smallest = stored(members.groupBy("root").agg(F.min("node").alias("component")), "components")
     return members.join(smallest, "root").select("node", "component")

@@ -56,10 +56,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         split.where("suspect").select("id", "chars", F.sha2("content", 256).alias("digest")), "content-hashes"
     )
     order = F.struct("chars", F.col("id").isNotNull(), -F.col("id"))
-    groups = (
+    groups = stored(
         hashed.groupBy("digest")
-        .agg(F.max_by("id", order).alias("keep_id"), F.count("*").alias("group_size"))
-        .checkpoint()
+        .agg(F.max_by("id", order).alias("keep_id"), F.count("*").alias("group_size")),
+        "content-groups",
     )
     compared = hashed.join(groups, "digest").select(
         F.col("id").alias(id_col),

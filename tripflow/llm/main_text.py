@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tripflow.llm.common import with_membership
+from tripflow.llm.common import stored, with_membership
 
 # A part is a template if it stands on this many pages of a host that differ in their text.
 TEMPLATE_PAGES = 10
@@ -209,17 +209,18 @@ def extract_main_text(
 
     row_key = F.xxhash64("id", "url", "html")
     seen = rows.select(row_key, host, "html").mapInArrow(parts, "row long, host string, part long, text long")
-    seen = seen.checkpoint()
-    templates = (
+    seen = stored(seen, "page-parts")
+    templates = stored(
         seen.groupBy("host", "part", "text")
         .agg(F.lit(1).alias("one"))
         .groupBy("host", "part")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= TEMPLATE_PAGES)
-        .select("host", "part")
-        .checkpoint()
+        .select("host", "part"),
+        "templates",
     )
-    hits = seen.join(templates, ["host", "part"]).groupBy("row").agg(F.collect_set("part").alias("parts")).checkpoint()
+    hits = seen.join(templates, ["host", "part"]).groupBy("row").agg(F.collect_set("part").alias("parts"))
+    hits = stored(hits, "page-templates")
     split = with_membership(rows.withColumn("row", row_key), F.col("row"), hits.select("row"), "suspect")
     affected = split.where("suspect").join(hits, "row", "left").select("id", "url", "html", "parts")
     others = split.where("not suspect").select("id", "url", "html").withColumn("parts", F.lit(None).cast("array<long>"))

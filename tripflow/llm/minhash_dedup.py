@@ -121,8 +121,8 @@ def candidates(cells: DataFrame, every_pair: bool) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough; texts are read for these alone."""
-    pairs = pairs.checkpoint()
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("wanted").checkpoint()
+    pairs = stored(pairs, "pairs")
+    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("wanted"), "paired")
     texts = with_membership(docs, F.col("id"), wanted, "_wanted").where("_wanted").drop("_wanted")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     known = texts.join(wanted, F.col("id") == F.col("wanted"), "left_semi").mapInArrow(sets, "id long, shingles binary")
     known = stored(known, "shingles")
     both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
-    return both.select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long").distinct().checkpoint()
+    return stored(both.select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long"), "confirmed")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left")
     named = named.where("texts > 1 or node is not null").select("digest", F.coalesce("component", "id").alias("group"))
-    found = sketches.select("id", "n", "digest").join(named.checkpoint(), "digest", "left")
+    found = sketches.select("id", "n", "digest").join(stored(named, "groups"), "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("group", "id"))
     return found.select(
         F.col("id").alias(id_col),

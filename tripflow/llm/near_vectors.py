@@ -162,15 +162,15 @@ def near_vectors(
     found = compare_cells(in_blocks(members, "key", "node"), "key", compare, "node long, links long, root long")
     found = stored(found, "vector-links")
     groups = connected_components(found.select("node", "root").distinct())
-    smallest = (
+    smallest = stored(
         groups.join(classes.select("node", "id"), "node")
         .groupBy("component")
-        .agg(F.min("id").alias("lowest"))
-        .checkpoint()
+        .agg(F.min("id").alias("lowest")),
+        "lowest-ids",
     )
     groups = groups.join(smallest, "component").select("node", "lowest")
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = (
+    known = stored(
         classes.select("digest", "node", "id", "copies")
         .join(totals, "node", "left")
         .join(groups, "node", "left")
@@ -179,8 +179,8 @@ def near_vectors(
             "digest",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
             F.coalesce("lowest", "id").alias("lowest"),
-        )
-        .checkpoint()
+        ),
+        "vector-groups",
     )
     component = F.when(F.col("id").isNotNull(), F.coalesce("lowest", "id"))
     return narrow.select("id", "digest").join(known, "digest", "left").select(

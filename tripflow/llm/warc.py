@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import with_membership
+from tripflow.llm.common import stored, with_membership
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
@@ -32,13 +32,13 @@ def find_revisits(pages: DataFrame, id_col: str, url_col: str, html_col: str) ->
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), body.alias("body")).withColumn(
         "digest", F.sha2("body", 256)
     )
-    repeated = (
+    repeated = stored(
         rows.where(F.octet_length("body") >= MIN_REVISIT_BYTES)
         .groupBy("digest")
         .agg(F.min("id").alias("first"), F.count("*").alias("pages"))
         .where("pages > 1")
-        .select("digest", "first")
-        .checkpoint()
+        .select("digest", "first"),
+        "repeated-payloads",
     )
     split = with_membership(rows, F.col("digest"), repeated.select("digest"), "suspect")
     compared = split.where("suspect").join(repeated, "digest", "left")
@@ -110,7 +110,8 @@ def write_archives(
             names, counts = zip(*done, strict=True)
             yield pa.RecordBatch.from_pydict({"path": names, "records": counts})
 
-    return find_revisits(pages, id_col, url_col, html_col).mapInArrow(write, "path string, records long").checkpoint()
+    rows = find_revisits(pages, id_col, url_col, html_col)
+    return stored(rows.mapInArrow(write, "path string, records long"), "archive-list")
 
 
 def members(stream: BinaryIO) -> Iterator[bytes]:
