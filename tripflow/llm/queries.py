@@ -14,6 +14,7 @@ from tripflow.llm.exact_dedup import exact_duplicates
 from tripflow.llm.main_text import extract_main_text
 from tripflow.llm.minhash_dedup import near_duplicates
 from tripflow.llm.near_vectors import near_vectors
+from tripflow.llm.segmentation import sample_segmentations
 from tripflow.llm.substring_dedup import drop_repeated_passages
 from tripflow.llm.warc import read_archives, write_archives
 from tripflow.session import new_work_dir
@@ -93,3 +94,8 @@ def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document its group of near duplicates."""
     return near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def sample_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct segmentations of every document, for training on varied pieces."""
+    return sample_segmentations(read(spark, tables_dir, "documents"), "$TOKENIZER_DIR/piece_bpe_32k.model")
