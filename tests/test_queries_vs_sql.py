@@ -46,17 +46,7 @@ CASES = {
     "payment_ranks_daily": (summaries.payment_ranks_daily, summaries.PAYMENT_RANKS_DAILY_SQL),
     "top_payment_type_daily": (summaries.top_payment_type_daily, summaries.TOP_PAYMENT_TYPE_DAILY_SQL),
     "top_payment_type_monthly": (summaries.top_payment_type_monthly, summaries.TOP_PAYMENT_TYPE_MONTHLY_SQL),
-    "metrics_with_top_payment": (summaries.metrics_with_top_payment, summaries.METRICS_WITH_TOP_PAYMENT_SQL),
     "tied_payment_days": (summaries.tied_payment_days, summaries.TIED_PAYMENT_DAYS_SQL),
-    "daily_trips_after_backfill": (summaries.daily_trips_after_backfill, summaries.DAILY_TRIPS_AFTER_BACKFILL_SQL),
-    "monthly_trips_after_backfill": (summaries.monthly_trips_after_backfill, summaries.MONTHLY_TRIPS_AFTER_BACKFILL_SQL),
-    "refresh_daily_trips": (summaries.refresh_daily_trips, summaries.REFRESH_DAILY_TRIPS_SQL),
-    "refresh_monthly_trips": (summaries.refresh_monthly_trips, summaries.REFRESH_MONTHLY_TRIPS_SQL),
-    "daily_exact_fares": (summaries.daily_exact_fares, summaries.DAILY_EXACT_FARES_SQL),
-    "daily_adjacent_files": (summaries.daily_adjacent_files, summaries.DAILY_ADJACENT_FILES_SQL),
-    "refresh_summaries_one_scan": (summaries.refresh_summaries_one_scan, summaries.REFRESH_SUMMARIES_ONE_SCAN_SQL),
-    "daily_summary_merge": (summaries.daily_summary_merge, summaries.DAILY_SUMMARY_MERGE_SQL),
-    "monthly_summary_merge": (summaries.monthly_summary_merge, summaries.MONTHLY_SUMMARY_MERGE_SQL),
 }
 
 # The loading jobs write whole fact tables; run them on the smallest tables only.

@@ -7,28 +7,31 @@ Windows are disjoint and pickup is one of the compared columns, so one
 ``distinct`` over many windows gives the same rows as one per window, and the
 result equals running ``load_window`` day by day in any order.
 
-Commits are grouped by the month of the run date: each month's windows are
-one write job, so a job stopped midway leaves whole months committed and a
-rerun skips them through the guard.
+The source is read once.  Before a load writes, the fact table's journal notes its
+windows; they are struck off after the summaries are refreshed.  A load that is
+stopped anywhere in between is undone and repeated by the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.conform import conform_trips
 from tripflow.operators.dedup import deduplicate
-from tripflow.operators.rollups import DAILY, MONTHLY, summarize
+from tripflow.operators.rollups import summarize_both
 from tripflow.operators.windows import DateLike, as_date, months_of, route_rows, run_dates
 from tripflow.plans.guard import loaded_run_dates
 from tripflow.schema import LOAD_DATE
 from tripflow.sinks.fact import FactTable
 from tripflow.sinks.summary import SummaryStore
-from tripflow.sources.trips import require_months
+from tripflow.sources.trips import read_month_files, require_months
 
 
 @dataclass
@@ -39,6 +42,15 @@ class LoadReport:
     loaded: list[dt.date] = field(default_factory=list)
 
 
+def conform_month_files(
+    spark: SparkSession, base: str, months: list[str], *, round_fares: bool = True
+) -> DataFrame:
+    """Fact rows of the given months' files, whatever types each file stores; input of the loads."""
+    files = read_month_files(spark, base, months)
+    parts = (conform_trips(rows, round_fares=round_fares, source=month) for month, rows in files.items())
+    return reduce(DataFrame.unionByName, parts)
+
+
 def plan_appends(
     conformed: DataFrame,
     first: DateLike,
@@ -65,13 +77,15 @@ def _month_chunks(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]
 
 
 def refresh_summaries(fact: FactTable, summaries: SummaryStore) -> None:
-    """Rebuild both summaries over the whole fact table in one write job.
+    """Rebuild both summaries from one scan of the fact table and commit them together."""
+    daily, monthly = summarize_both(fact.read())
+    summaries.replace(daily=daily, monthly=monthly)
 
-    Both grains come from the same scan: the daily and monthly partials are
-    two aggregations of one read, and Spark reuses the scan's exchange.
-    """
-    rows = fact.read()
-    summaries.replace(daily=summarize(rows, DAILY), monthly=summarize(rows, MONTHLY))
+
+def file_months(run_date: dt.date, adjacent_files: bool) -> list[str]:
+    """Months of the files that may hold rows of a run date's window."""
+    last = run_date + dt.timedelta(days=1) if adjacent_files else run_date
+    return sorted({run_date.strftime("%Y-%m"), last.strftime("%Y-%m")})
 
 
 def backfill(
@@ -88,10 +102,10 @@ def backfill(
     """Load every unloaded window from ``first`` to ``last``; refresh summaries once.
 
     ``required`` is the raw source (with ``file_month``) whose run-date months
-    must exist; a missing month raises before anything is written.
-    ``after_commit(chunk_first, chunk_last)`` is called after each month's
-    commit; returning ``False`` stops the job there (windows committed so far
-    stay, and a rerun resumes after them).
+    must exist; a missing month raises before anything is written.  All windows
+    are one commit.  With ``after_commit(first, last)`` each month is one, and
+    returning ``False`` ends the job there: what is committed stays, and a rerun
+    resumes after it.
     """
     first, last = as_date(first), as_date(last)
     if required is not None:
@@ -99,18 +113,31 @@ def backfill(
     fact.ensure()
     if summaries is not None:
         summaries.ensure()
-    loaded = loaded_run_dates(fact.read(), first, last)
+    open_loads = fact.discard_unfinished()
+    loaded = loaded_run_dates(fact.read_run_dates(first, last), first, last)
     report = LoadReport(skipped=sorted(loaded))
-    for chunk_first, chunk_last in _month_chunks(first, last):
+    rows = plan_appends(conformed, first, last, loaded, adjacent_files=adjacent_files)
+    chunks = [(first, last)]
+    if after_commit is not None:
+        chunks = _month_chunks(first, last)
+        staged = f"{fact.path}_staging/{uuid.uuid4().hex}"
+        rows.write.partitionBy(LOAD_DATE).parquet(staged)
+        rows = fact.spark.read.schema(rows.schema).parquet(staged)
+    for chunk_first, chunk_last in chunks:
         todo = [d for d in run_dates(chunk_first, chunk_last) if d not in loaded]
         if todo:
-            rows = plan_appends(conformed, chunk_first, chunk_last, loaded, adjacent_files=adjacent_files)
-            fact.append(rows)
+            load_id = fact.journal.begin([(d, month) for d in todo for month in file_months(d, adjacent_files)])
+            fact.append(rows.where(F.col(LOAD_DATE).between(F.lit(chunk_first), F.lit(chunk_last))))
             report.loaded += todo
+            if after_commit is None:
+                open_loads.add(load_id)
+            else:
+                fact.journal.finish({load_id})
         if after_commit is not None and after_commit(chunk_first, chunk_last) is False:
             return report
     if summaries is not None:
         refresh_summaries(fact, summaries)
+    fact.journal.finish(open_loads)
     return report
 
 
@@ -126,11 +153,10 @@ def load_window(
 ) -> LoadReport:
     """The daily run for one run date, end to end.
 
-    Checks the month's file, creates the tables, stages the window (as a
-    table in namespace ``staging``, replacing earlier content), appends the
-    distinct staged rows unless the window holds a fact row, rebuilds both
-    summaries over the whole fact table and drops the staging table, on the
-    load path and on the skip path alike.
+    Checks the month's file, creates the tables, stages the window (as a table of
+    its own in namespace ``staging``), appends the distinct staged rows unless the
+    window holds a fact row, rebuilds both summaries and drops the staging table,
+    on the load path and on the skip path alike.
     """
     d = as_date(run_date)
     if required is not None:
@@ -138,32 +164,37 @@ def load_window(
     fact.ensure()
     if summaries is not None:
         summaries.ensure()
+    open_loads = fact.discard_unfinished()
     staged = route_rows(conformed, d, d)
     stage_name = None
     if staging:
         stage_name = stage_rows(spark, staged, staging, shared_location=fact.path + "_staging")
         staged = spark.table(stage_name)
     try:
-        if d in loaded_run_dates(fact.read(), d, d):
-            return LoadReport(skipped=[d])
-        fact.append(deduplicate(staged))
-        if summaries is not None:
-            refresh_summaries(fact, summaries)
-        return LoadReport(loaded=[d])
+        skip = d in loaded_run_dates(fact.read_run_dates(d, d), d, d)
+        if not skip:
+            open_loads.add(fact.journal.begin([(d, month) for month in file_months(d, False)]))
+            fact.append(deduplicate(staged))
+        if open_loads:
+            if summaries is not None:
+                refresh_summaries(fact, summaries)
+            fact.journal.finish(open_loads)
+        return LoadReport(skipped=[d]) if skip else LoadReport(loaded=[d])
     finally:
         if stage_name is not None:
             spark.sql(f"DROP TABLE IF EXISTS {stage_name}")
 
 
 def stage_rows(spark: SparkSession, rows: DataFrame, namespace: str, *, shared_location: str) -> str:
-    """Write rows to ``{namespace}.raw_trip_data``, replacing earlier content.
+    """Write rows to a new staging table in ``namespace`` and return its name.
 
-    The namespace is created on demand with its folder on the shared file
-    system, so the table is managed there and ``DROP TABLE`` removes its files.
+    The namespace is created on demand with its folder on the shared file system, so
+    the table is managed there and ``DROP TABLE`` removes its files.  No other load,
+    running or stopped, uses the same name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{shared_location}'")
-    name = f"{namespace}.raw_trip_data"
-    rows.write.mode("overwrite").format("parquet").saveAsTable(name)
+    name = f"{namespace}.raw_trip_data_{uuid.uuid4().hex}"
+    rows.write.format("parquet").saveAsTable(name)
     return name
 
 
@@ -173,17 +204,20 @@ def repair_window(
     run_date: DateLike,
     *,
     summaries: SummaryStore | None = None,
+    required: DataFrame | None = None,
 ) -> None:
     """Replace one window's partition with its freshly staged, distinct rows.
 
-    Only the ``load_date`` partition of the run date is overwritten; every
-    other partition keeps its files.  Then both summaries are rebuilt.  A
-    window whose source now stages no row keeps its old partition: dynamic
-    overwrite only replaces partitions that receive rows.
+    Every other partition keeps its files.  If the source has no row for the window, its
+    partition becomes empty; if the month is missing from ``required``, nothing changes.
     """
     d = as_date(run_date)
+    if required is not None:
+        require_months(required, months_of(d, d))
     fact.ensure()
-    fact.replace_partitions(deduplicate(route_rows(conformed, d, d)))
+    load_id = fact.journal.begin([(d, month) for month in file_months(d, False)])
+    fact.replace_window(d, deduplicate(route_rows(conformed, d, d)))
     if summaries is not None:
         summaries.ensure()
         refresh_summaries(fact, summaries)
+    fact.journal.finish({load_id})

@@ -233,7 +233,8 @@ def load_missing_month(spark: SparkSession, tables_dir: str, run_date: str = "20
 def repair_one_window(spark: SparkSession, tables_dir: str, run_date: str = "2021-02-20") -> DataFrame:
     """Replace a partly loaded window's partition with freshly staged rows."""
     fact, summaries = fresh_tables(spark, "repair_window", tables_dir)
-    repair_window(fact, conformed(spark, tables_dir), run_date, summaries=summaries)
+    months = month_index(source_tables(spark, tables_dir))
+    repair_window(fact, conformed(spark, tables_dir), run_date, summaries=summaries, required=months)
     return fact.read()
 
 

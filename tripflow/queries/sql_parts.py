@@ -136,51 +136,6 @@ def backfilled_prefix(round_fares: bool = True, adjacent_files: bool = False) ->
     )
 
 
-EXISTING_FACT_PREFIX = f"WITH fact AS (SELECT {FACT_COLUMNS_SQL}, load_date FROM loaded_trips)\n"
-
-
-def summary_body(key: str, date_type: str) -> str:
-    """Summary over ``fact`` grouped by ``key``: metrics left-joined to every
-    tied winning payment type, sorted by date then type (NULL last)."""
-    return f""", base AS (
-  SELECT *, CAST({key} AS {date_type}) AS date,
-         date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 AS trip_duration_minutes,
-         improvement_surcharge + congestion_surcharge AS all_surcharge
-  FROM fact
-), winners AS (
-  SELECT date, payment_type AS most_payment_type FROM (
-    SELECT date, payment_type, rank() OVER (PARTITION BY date ORDER BY count(*) DESC) AS payment_rank
-    FROM base GROUP BY date, payment_type
-  ) WHERE payment_rank = 1
-), metrics AS (
-  SELECT date,
-         count(*) AS num_trips,
-         sum(trip_duration_minutes) AS total_duration,
-         avg(trip_duration_minutes) AS avg_duration,
-         CAST(sum(passenger_count) AS BIGINT) AS total_passenger,
-         avg(passenger_count) AS avg_passenger,
-         sum(fare_amount) AS total_fares,
-         avg(fare_amount) AS avg_fares,
-         count(*) FILTER (WHERE tip_amount > 0) AS count_tips,
-         sum(tip_amount) AS total_tips,
-         avg(tip_amount) AS avg_tips,
-         sum(all_surcharge) AS total_surcharges,
-         count(*) FILTER (WHERE airport_fee > 0) AS count_to_airport,
-         sum(airport_fee) AS total_airport_fee
-  FROM base GROUP BY date
-)
-SELECT m.date, num_trips, total_duration, avg_duration, total_passenger, avg_passenger, total_fares,
-       avg_fares, count_tips, total_tips, avg_tips, total_surcharges, w.most_payment_type,
-       count_to_airport, total_airport_fee
-FROM metrics m LEFT JOIN winners w ON m.date = w.date
-ORDER BY m.date, w.most_payment_type NULLS LAST
-"""
-
-
-DAILY_KEY = ("tpep_pickup_datetime", "DATE")
-MONTHLY_KEY = ("trip_period", "VARCHAR")
-
-
 def window_predicate(run_date: str) -> str:
     """Pickup inside the run date's window, as SQL over a row with the fact columns."""
     return (

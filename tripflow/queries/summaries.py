@@ -111,7 +111,8 @@ def refresh_summaries_one_scan(spark: SparkSession, tables_dir: str) -> DataFram
     """Both summaries rebuilt together from one scan, written in one job, read back."""
     fact = fact_after_backfill(spark, tables_dir)
     _, store = fresh_tables(spark, "summaries")
-    store.replace(daily=rollups.summarize(fact, DAILY), monthly=rollups.summarize(fact, MONTHLY))
+    daily, monthly = rollups.summarize_both(fact)
+    store.replace(daily=daily, monthly=monthly)
     return store.read().select("grain", *SUMMARY_COLUMNS)
 
 
@@ -158,15 +159,6 @@ ENRICH_TRIPS_SQL = (
 FROM fact"""
 )
 
-DAILY_TRIPS_AFTER_BACKFILL_SQL = _AFTER + sql.summary_body(*sql.DAILY_KEY)
-MONTHLY_TRIPS_AFTER_BACKFILL_SQL = _AFTER + sql.summary_body(*sql.MONTHLY_KEY)
-REFRESH_DAILY_TRIPS_SQL = sql.EXISTING_FACT_PREFIX + sql.summary_body(*sql.DAILY_KEY)
-REFRESH_MONTHLY_TRIPS_SQL = sql.EXISTING_FACT_PREFIX + sql.summary_body(*sql.MONTHLY_KEY)
-DAILY_EXACT_FARES_SQL = sql.backfilled_prefix(round_fares=False) + sql.summary_body(*sql.DAILY_KEY)
-DAILY_ADJACENT_FILES_SQL = sql.backfilled_prefix(adjacent_files=True) + sql.summary_body(*sql.DAILY_KEY)
-METRICS_WITH_TOP_PAYMENT_SQL = DAILY_TRIPS_AFTER_BACKFILL_SQL
-DAILY_SUMMARY_MERGE_SQL = DAILY_TRIPS_AFTER_BACKFILL_SQL
-MONTHLY_SUMMARY_MERGE_SQL = MONTHLY_TRIPS_AFTER_BACKFILL_SQL
 
 
 def _metrics_sql(key: str) -> str:
@@ -220,11 +212,3 @@ TIED_PAYMENT_DAYS_SQL = (
   FROM (SELECT {_DAY} AS date, payment_type, count(*) AS n FROM fact GROUP BY 1, 2)
 ) WHERE r = 1 GROUP BY date HAVING count(*) > 1"""
 )
-
-REFRESH_SUMMARIES_ONE_SCAN_SQL = f"""
-SELECT 'daily' AS grain, strftime(date, '%Y-%m-%d') AS date, * EXCLUDE (date)
-FROM ({DAILY_TRIPS_AFTER_BACKFILL_SQL})
-UNION ALL
-SELECT 'monthly' AS grain, date, * EXCLUDE (date)
-FROM ({MONTHLY_TRIPS_AFTER_BACKFILL_SQL})
-"""

@@ -12,24 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the pipeline relies on; applied only where the session leaves them unset.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Dynamic partition overwrite is a session setting; insertInto ignores the
-    # writer option and would replace the whole table.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the pipeline's settings where the session has none of its own."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -2,16 +2,21 @@
 
 Every row the loader writes sits in the partition of the run date whose
 window contains its pickup, so a window's rows can be found by partition
-pruning and a window can be replaced by overwriting one partition.  Appends
-and partition overwrites are single Spark write jobs: their files become
-visible when the job commits, so a failed job leaves no partial window
-behind for the guard to mistake as loaded.
+pruning and a window can be replaced by overwriting one partition.  A load that
+is stopped may leave part of a window; the table's journal names such windows,
+and the next load discards them first.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from tripflow.schema import LOAD_DATE, STORED_FACT_COLUMNS, STORED_FACT_SCHEMA
+from pyspark.sql import functions as F
+
+from tripflow.functions.columns import run_date_of
+from tripflow.schema import LOAD_DATE, PICKUP, STORED_FACT_COLUMNS, STORED_FACT_SCHEMA
+from tripflow.sinks.journal import Journal
 
 
 class FactTable:
@@ -20,14 +25,20 @@ class FactTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.journal = Journal(spark, f"{path}_journal")
 
     def ensure(self) -> FactTable:
         """Create the table if absent (an empty append creates the folder)."""
         self.spark.createDataFrame([], STORED_FACT_SCHEMA).write.mode("append").partitionBy(
             LOAD_DATE
         ).parquet(self.path)
+        self.journal.ensure()
         return self
 
+    def read_run_dates(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Rows of the run dates in a range; other partitions are not opened."""
+        return self.read().where(F.col(LOAD_DATE).between(F.lit(first), F.lit(last)))
+
     def read(self) -> DataFrame:
         """The table as it stands now, 20 fact columns then ``load_date``."""
         return self.spark.read.schema(STORED_FACT_SCHEMA).parquet(self.path)
@@ -42,21 +53,32 @@ class FactTable:
         several tasks of the advisory size, so one hot day never lands in a
         single task and no sampling pass is needed.
         """
-        return rows.select(*STORED_FACT_COLUMNS).hint("rebalance", LOAD_DATE)
+        window = F.coalesce(run_date_of(PICKUP), F.col(LOAD_DATE))
+        return rows.select(*STORED_FACT_COLUMNS).withColumn(LOAD_DATE, window).hint("rebalance", LOAD_DATE)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, matched to columns by name."""
         self._layout(rows).write.mode("append").partitionBy(LOAD_DATE).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite only the ``load_date`` partitions present in ``rows``."""
-        (
-            self._layout(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_DATE)
-            .parquet(self.path)
-        )
+    def replace_window(self, run_date: dt.date, rows: DataFrame) -> None:
+        """Overwrite the partition of ``run_date``, also when ``rows`` is empty."""
+        folder = f"{self.path}/{LOAD_DATE}={run_date.isoformat()}"
+        rows.select(*STORED_FACT_COLUMNS).drop(LOAD_DATE).write.mode("overwrite").parquet(folder)
+
+    def discard_unfinished(self) -> set[str]:
+        """Remove what stopped loads have written; returns their ids.
+
+        Rows of the same window that came from another month's file stay.  The loads remain
+        in the journal until the caller has refreshed the summaries.
+        """
+        found = self.journal.unfinished()
+        months: dict[dt.date, set[str]] = {}
+        for run_date, month in (key for keys in found.values() for key in keys):
+            months.setdefault(run_date, set()).add(month)
+        for run_date, stopped in sorted(months.items()):
+            others = self.read_run_dates(run_date, run_date).where(~F.col("trip_period").isin(sorted(stopped)))
+            self.replace_window(run_date, others.checkpoint())
+        return set(found)
 
     def seed(self, rows: DataFrame) -> FactTable:
         """Start the table from existing fact rows (for example, an earlier

@@ -1,53 +1,59 @@
-"""The daily and monthly summaries, kept in one Parquet table.
+"""The daily and monthly summaries, kept as versions that only ever get added.
 
-Rows carry a ``grain`` partition (``daily`` or ``monthly``) and a text
-``date`` (``yyyy-MM-dd`` or ``yyyy-MM``).  Keeping both in one table lets a
-refresh replace the two summaries in one write job, and lets either grain be
-replaced alone by overwriting its partition.
+A refresh writes new rows under a new version and then one small commit file.  Readers use
+committed versions alone, so a refresh that is stopped leaves the earlier summary in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.rollups import DAILY, MONTHLY, sort_summary
 from tripflow.schema import SUMMARY_COLUMNS, SUMMARY_STORE_SCHEMA
 
 STORE_COLUMNS = SUMMARY_COLUMNS + ["grain"]
-
-
-def as_stored(summary: DataFrame, grain: str) -> DataFrame:
-    """Summary rows in the stored layout: text date plus grain."""
-    return summary.select(
-        F.col("date").cast("string").alias("date"), *SUMMARY_COLUMNS[1:], F.lit(grain).alias("grain")
-    )
-
-
-def _sorted_small(rows: DataFrame) -> DataFrame:
-    """Summary rows in one sorted task.  A summary has a few rows per period
-    (its size grows with the calendar, not with the trips), so one task
-    writes it without a range-sampling pass."""
-    return rows.coalesce(1).sortWithinPartitions(
-        "grain", "date", F.col("most_payment_type").asc_nulls_last()
-    )
+COMMIT_SCHEMA = "grain string, version long, whole boolean"
 
 
 class SummaryStore:
-    """Both summaries at ``path``."""
+    """Both summaries at ``path``; ``date`` is text (``yyyy-MM-dd`` or ``yyyy-MM``)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def ensure(self) -> SummaryStore:
-        self.spark.createDataFrame([], SUMMARY_STORE_SCHEMA).write.mode("append").partitionBy(
-            "grain"
-        ).parquet(self.path)
+        nothing = self.spark.createDataFrame([], SUMMARY_STORE_SCHEMA)
+        self._write(nothing.select("*", F.lit(True).alias("present")), 0)
+        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(f"{self.path}/commits")
         return self
 
+    def _write(self, rows: DataFrame, version: int) -> None:
+        """A summary has a few rows per period, so one task writes it."""
+        rows = rows.select(*STORE_COLUMNS, "present", F.lit(version).cast("long").alias("version"))
+        rows.coalesce(1).write.mode("append").partitionBy("grain", "version").parquet(f"{self.path}/rows")
+
+    def _commit(self, grains: list[str], version: int, whole: bool) -> None:
+        rows = [(grain, version, whole) for grain in grains]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(SUMMARY_STORE_SCHEMA).parquet(self.path)
+        """Of each period the rows of its newest version since the last whole reload."""
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+        reload = commits.groupBy("grain").agg(F.max(F.when(F.col("whole"), F.col("version"))).alias("reloaded"))
+        current = commits.join(reload, "grain").where(F.col("version") >= F.coalesce("reloaded", F.lit(0)))
+        fields = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SUMMARY_STORE_SCHEMA)}"
+        rows = self.spark.read.schema(f"{fields}, present boolean, version long").parquet(f"{self.path}/rows")
+        newest = F.max("version").over(Window.partitionBy("grain", "date"))
+        return (
+            rows.join(current.select("grain", "version"), ["grain", "version"], "left_semi")
+            .withColumn("newest", newest)
+            .where((F.col("version") == F.col("newest")) & F.col("present"))
+            .select(*STORE_COLUMNS)
+        )
 
     def read_grain(self, grain: str) -> DataFrame:
         """One summary, ``date`` typed for its grain, sorted by date."""
@@ -62,54 +68,27 @@ class SummaryStore:
         return self.read_grain(MONTHLY)
 
     def replace(self, daily: DataFrame | None = None, monthly: DataFrame | None = None) -> None:
-        """Truncate and reload the given grains in one write job.
-
-        A grain passed in is replaced whole, even by an empty result, so no
-        earlier row survives; a grain left out keeps its rows.  The table is
-        small (a few rows per period), so it is rewritten whole, sorted by
-        grain, date and winning type.
-        """
-        given = {g: df for g, df in ((DAILY, daily), (MONTHLY, monthly)) if df is not None}
-        if not given:
-            return
-        parts = [as_stored(df, g) for g, df in given.items()]
-        kept = [g for g in (DAILY, MONTHLY) if g not in given]
-        if kept:
-            # The kept rows are read from the table about to be overwritten:
-            # cut the lineage first so the write does not read its own target.
-            parts.append(self.read().where(F.col("grain").isin(kept)).checkpoint(eager=True))
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        (
-            _sorted_small(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("grain")
-            .parquet(self.path)
-        )
+        """Reload the given summaries whole, in one commit; one that is left out keeps its rows."""
+        given = {grain: rows for grain, rows in ((DAILY, daily), (MONTHLY, monthly)) if rows is not None}
+        version = time.time_ns()
+        for grain, rows in given.items():
+            self._write(as_stored(rows, grain), version)
+        if given:
+            self._commit(list(given), version, whole=True)
 
     def merge(self, grain: str, fresh: DataFrame, touched: DataFrame) -> None:
-        """Upsert one grain: drop every row of the periods in ``touched``
-        (one ``date`` column), ties included, then add ``fresh`` rows.
+        """Replace the periods in ``touched`` (one column, ``date``) by their rows in ``fresh``.
 
-        ``touched`` holds at most one row per period a batch reached, so it is
-        broadcast to both filters.
+        Nothing is written for other periods.  A touched period without fresh rows disappears.
         """
-        keys = F.broadcast(touched.select(F.col("date").cast("string").alias("date")).distinct())
-        current = self.read()
-        other = current.where(F.col("grain") != grain)
-        untouched = current.where(F.col("grain") == grain).join(keys, "date", "left_anti")
-        merged = (
-            untouched.select(*STORE_COLUMNS)
-            .unionByName(other.select(*STORE_COLUMNS))
-            .unionByName(as_stored(fresh, grain))
-            .checkpoint(eager=True)
-        )
-        (
-            _sorted_small(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("grain")
-            .parquet(self.path)
-        )
+        rows = as_stored(fresh, grain)
+        gone = touched.select(F.col("date").cast("string").alias("date"), F.lit(grain).alias("grain")).distinct()
+        version = time.time_ns()
+        self._write(rows.unionByName(gone.withColumn("present", F.lit(False)), allowMissingColumns=True), version)
+        self._commit([grain], version, whole=False)
+
+
+def as_stored(summary: DataFrame, grain: str) -> DataFrame:
+    """Summary rows in the stored layout."""
+    date = F.col("date").cast("string").alias("date")
+    return summary.select(date, *SUMMARY_COLUMNS[1:], F.lit(grain).alias("grain"), F.lit(True).alias("present"))

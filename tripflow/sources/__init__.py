@@ -1,7 +1,6 @@
 """Readers of monthly trip files and of the tables the pipeline keeps."""
 
 from tripflow.sources.trips import (
-    TripSource,
     read_month_files,
     read_trip_table,
     require_months,
@@ -9,7 +8,6 @@ from tripflow.sources.trips import (
 from tripflow.sources.validate import resolve_columns, source_schema_report
 
 __all__ = [
-    "TripSource",
     "read_month_files",
     "read_trip_table",
     "require_months",

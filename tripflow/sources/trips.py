@@ -13,8 +13,7 @@ operators in ``tripflow.operators.conform`` turn it into fact rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +35,19 @@ def read_month_files(
 
     Files of different months may store a column under different types, which
     a single multi-path read cannot merge, so each month is returned on its
-    own for conforming before any union.  A missing file fails the read.
+    own for conforming before any union.  ``MissingMonthError`` names every missing file.
     """
-    out = {}
+    out, missing = {}, []
     for month in months:
         path = pattern.format(base=base, month=month)
-        out[month] = spark.read.parquet(path).withColumn(FILE_MONTH, F.lit(month))
+        try:
+            out[month] = spark.read.parquet(path).withColumn(FILE_MONTH, F.lit(month))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing.append(month)
+    if missing:
+        raise MissingMonthError(missing)
     return out
 
 
@@ -58,11 +64,3 @@ def require_months(source: DataFrame, months: list[str], column: str = FILE_MONT
     missing = [m for m in months if m not in present]
     if missing:
         raise MissingMonthError(missing)
-
-
-@dataclass(frozen=True)
-class TripSource:
-    """A named source table in one layout."""
-
-    name: str
-    frame: DataFrame

@@ -1,9 +1,5 @@
 """Incremental loading of trip files as they are delivered."""
 
-from tripflow.streaming.deliveries import (
-    delivery_stream,
-    load_new_files,
-    stream_window_counts,
-)
+from tripflow.streaming.deliveries import announce, load_new_deliveries, stream_window_counts
 
-__all__ = ["delivery_stream", "load_new_files", "stream_window_counts"]
+__all__ = ["announce", "load_new_deliveries", "stream_window_counts"]

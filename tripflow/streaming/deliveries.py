@@ -1,117 +1,58 @@
-"""Structured Streaming over a landing folder of monthly trip files.
-
-Each source layout lands in its own folder; a file is one delivery of one
-month (a first publication or a re-publication).  The file source picks up
-new files in arrival order and records what it has read in the query's
-checkpoint, so a stopped load resumes with the next unread file.
-
-``load_new_files`` applies the guarded load to every micro-batch with
-``foreachBatch``: per window (or, with ``adjacent_files``, per window and file
-month) only the earliest delivery holding rows for a window that the fact
-table lacks appends, its rows made distinct.  A batch replayed after a crash
-finds its windows already loaded and appends nothing, so the fact table sees
-each batch once.  No watermark or state store is needed: the fact table is
-the state.
+"""Structured Streaming over deliveries of monthly trip files.
+
+A delivery is a folder (or file) of one month's trips in one layout, first published or
+published anew.  Once it is complete, its sender adds a small JSON record to the arrivals
+folder.  The stream reads these records, so a delivery is always taken whole, however many
+files it has and however old they are.  The query's checkpoint notes which records are done.
+
+Every batch applies the guarded load: a delivery adds rows to the windows that the fact
+table lacks, and its other rows are ignored.  A batch that is stopped is undone and repeated
+through the fact table's journal; one repeated after its end finds its windows loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.columns import calendar_date, run_date_of
 from tripflow.operators.conform import conform_trips
-from tripflow.operators.deliveries import first_delivery_rows
+from tripflow.operators.dedup import deduplicate
 from tripflow.operators.rollups import DAILY, MONTHLY, summarize
 from tripflow.operators.windows import DateLike, as_date, route_rows
-from tripflow.schema import DELIVERED_AT, LOAD_DATE, PICKUP
+from tripflow.schema import DELIVERED_AT, FILE_MONTH, LOAD_DATE, PICKUP
 from tripflow.sinks.fact import FactTable
 from tripflow.sinks.summary import SummaryStore
 
+ARRIVAL_SCHEMA = "path string, layout string, file_month string, delivered_at timestamp_ntz"
+# The file source skips files older than a week unless told otherwise.
+ANY_AGE = "36500d"
 
-def delivery_stream(
-    spark: SparkSession,
-    landing: dict[str, str],
-    schemas: dict[str, T.StructType] | None = None,
-    *,
-    round_fares: bool = True,
-    files_per_trigger: int = 1,
-) -> DataFrame:
-    """Conformed rows of newly landed files, with ``delivered_at``.
 
-    ``landing`` maps a layout name to its folder.  A file source needs a fixed
-    schema; unless given, it is taken from the files already in the folder.
-    """
-    frames = []
-    for name, folder in landing.items():
-        schema = (schemas or {}).get(name) or spark.read.parquet(folder).schema
-        raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
-        frames.append(conform_trips(raw, round_fares=round_fares, keep=(DELIVERED_AT,), source=name))
-    return reduce(DataFrame.unionByName, frames)
-
-
-def loaded_keys(
-    spark: SparkSession, fact: DataFrame, run_dates: list[dt.date], adjacent_files: bool
-) -> DataFrame:
-    """Guard keys among ``run_dates`` that the fact table holds: run dates, or
-    (run date, file month) pairs.
-
-    Only the partitions of those run dates are read (the loader writes each
-    row under the run date of its pickup's window) and the pickup decides.
-    The keys, at most two per run date, come back to the driver and return
-    as a small local relation, so nothing cached depends on the fact table
-    while it is being appended to.
-    """
-    cols = [LOAD_DATE, "trip_period"] if adjacent_files else [LOAD_DATE]
-    found = (
-        fact.where(F.col(LOAD_DATE).isin(run_dates))
-        .select(run_date_of(PICKUP).alias(LOAD_DATE), "trip_period")
-        .where(F.col(LOAD_DATE).isin(run_dates))
-        .select(*cols)
-        .distinct()
-        .collect()
-    )
-    schema = "load_date date, trip_period string" if adjacent_files else "load_date date"
-    return spark.createDataFrame([tuple(r) for r in found], schema)
+def announce(spark: SparkSession, arrivals: str, deliveries: list[tuple[str, str, str, dt.datetime]]) -> None:
+    """Add one arrivals file: path, layout, file month and delivery time of complete deliveries."""
+    spark.createDataFrame(deliveries, ARRIVAL_SCHEMA).coalesce(1).write.mode("append").json(arrivals)
 
 
-def _upsert(store: SummaryStore, fact: FactTable, appended: DataFrame, grain: str) -> None:
-    """Recompute the summary rows of the periods ``appended`` touches.
+def read_delivery(spark: SparkSession, delivery: Row, *, round_fares: bool = True) -> DataFrame:
+    """Conformed rows of one delivery, whole.
 
-    The fact rows of a pickup date sit in the partitions of that date and the
-    day before (a window runs from 23:00 to 23:00), so only those partitions
-    are read; for a file month, the partitions of that month and its last day
-    before.
+    Month and delivery time come from the arrival record where the files don't hold them.
     """
-    if grain == DAILY:
-        touched = appended.select(calendar_date(PICKUP).alias("date")).distinct()
-        parts = touched.select(F.explode(F.array(F.col("date"), F.date_sub("date", 1))).alias(LOAD_DATE))
-        key = calendar_date(PICKUP)
-    else:
-        touched = appended.select(F.col("trip_period").alias("date")).distinct()
-        first_day = F.to_date(F.concat(F.col("date"), F.lit("-01")))
-        parts = touched.select(
-            F.explode(
-                F.sequence(F.date_sub(first_day, 1), F.last_day(first_day), F.expr("INTERVAL 1 DAY"))
-            ).alias(LOAD_DATE)
-        )
-        key = F.col("trip_period")
-    touched = touched.persist()
-    rows = (
-        fact.read()
-        .join(F.broadcast(parts.distinct()), LOAD_DATE, "left_semi")
-        .join(F.broadcast(touched), key == touched["date"], "left_semi")
-    )
-    store.merge(grain, summarize(rows, grain), touched)
-    touched.unpersist()
+    raw = spark.read.parquet(delivery.path)
+    for column in (FILE_MONTH, DELIVERED_AT):
+        if column not in raw.columns:
+            raw = raw.withColumn(column, F.lit(delivery[column]))
+    return conform_trips(raw, round_fares=round_fares, source=delivery.layout)
 
 
-def apply_batch(
-    batch: DataFrame,
+def apply_delivery(
+    rows: DataFrame,
     fact: FactTable,
     first: dt.date,
     last: dt.date,
@@ -119,38 +60,56 @@ def apply_batch(
     adjacent_files: bool = False,
     summaries: SummaryStore | None = None,
 ) -> None:
-    """Append what one micro-batch of deliveries adds; upsert touched summaries."""
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        staged_dates = [
-            r[0]
-            for r in route_rows(batch, first, last, adjacent_files=adjacent_files)
-            .select(LOAD_DATE)
-            .distinct()
-            .collect()
-        ]
-        if not staged_dates:
-            return
-        loaded = loaded_keys(spark, fact.read(), staged_dates, adjacent_files)
-        rows = first_delivery_rows(batch, first, last, loaded, adjacent_files=adjacent_files)
-        rows = rows.persist()
-        try:
-            if rows.isEmpty():
-                return
-            fact.append(rows)
-            if summaries is not None:
-                _upsert(summaries, fact, rows, DAILY)
-                _upsert(summaries, fact, rows, MONTHLY)
-        finally:
-            rows.unpersist()
-    finally:
-        batch.unpersist()
-
-
-def load_new_files(
+    """Append what rows delivered together add to the fact table; update touched summaries.
+
+    A window is open if the fact table holds no row of it, or with ``adjacent_files`` none
+    from the same file month.  Only a few keys per day come to the driver.
+    """
+    spark = rows.sparkSession
+    stopped = fact.discard_unfinished()
+    staged = route_rows(rows, first, last, adjacent_files=adjacent_files)
+    offered = staged.select(LOAD_DATE, "trip_period", calendar_date(PICKUP).alias("day")).distinct().collect()
+    key = [LOAD_DATE, "trip_period"] if adjacent_files else [LOAD_DATE]
+    dates = sorted({row[LOAD_DATE] for row in offered})
+    if dates:
+        held = fact.read_run_dates(dates[0], dates[-1]).select(run_date_of(PICKUP).alias(LOAD_DATE), "trip_period")
+        loaded = {tuple(row) for row in held.select(*key).distinct().collect()}
+        offered = [row for row in offered if tuple(row[column] for column in key) not in loaded]
+    if offered:
+        open_keys = {(row[LOAD_DATE], row["trip_period"]) for row in offered}
+        stopped.add(fact.journal.begin(sorted(open_keys)))
+        wanted = F.broadcast(spark.createDataFrame(sorted(open_keys), f"{LOAD_DATE} date, trip_period string"))
+        fact.append(deduplicate(staged.join(wanted, [LOAD_DATE, "trip_period"], "left_semi")))
+    if summaries is not None and stopped:
+        # After a stopped load any period may be stale, so then both summaries are rebuilt.
+        if len(stopped) == 1 and offered:
+            update_summaries(summaries, fact, offered)
+        else:
+            for grain in (DAILY, MONTHLY):
+                summaries.replace(**{grain: summarize(fact.read(), grain)})
+    fact.journal.finish(stopped)
+
+
+def update_summaries(store: SummaryStore, fact: FactTable, touched: list[Row]) -> None:
+    """Recompute the summary rows of the touched days and file months.
+
+    A day's trips lie in the partitions of that day and the day before, as windows run from
+    23:00 to 23:00; a file month's in those of the month and the day before it.
+    """
+    spark = fact.spark
+    days = sorted({row.day for row in touched})
+    rows = fact.read_run_dates(days[0] - dt.timedelta(days=1), days[-1]).where(calendar_date(PICKUP).isin(days))
+    store.merge(DAILY, summarize(rows, DAILY), spark.createDataFrame([(day,) for day in days], "date date"))
+    months = sorted({row.trip_period for row in touched})
+    start = dt.date.fromisoformat(f"{months[0]}-01") - dt.timedelta(days=1)
+    end = dt.date.fromisoformat(f"{months[-1]}-01") + dt.timedelta(days=31)
+    rows = fact.read_run_dates(start, end).where(F.col("trip_period").isin(months))
+    store.merge(MONTHLY, summarize(rows, MONTHLY), spark.createDataFrame([(m,) for m in months], "date string"))
+
+
+def load_new_deliveries(
     spark: SparkSession,
-    landing: dict[str, str],
+    arrivals: str,
     fact: FactTable,
     checkpoint: str,
     first: DateLike,
@@ -158,26 +117,28 @@ def load_new_files(
     *,
     summaries: SummaryStore | None = None,
     adjacent_files: bool = False,
-    schemas: dict[str, T.StructType] | None = None,
 ) -> None:
-    """Load every file landed since the last run, then stop.
+    """Load every delivery announced since the last run, in order of delivery, then stop.
 
-    Runs with ``availableNow``: all files present at the start are processed,
-    one delivery file per micro-batch, and the query ends.  Progress lives in
-    ``checkpoint``; calling again with the same folder resumes after the last
-    committed batch.
+    Deliveries with the same time are applied together.  Calling again with the same
+    ``checkpoint`` resumes after the last finished batch.
     """
     first, last = as_date(first), as_date(last)
     fact.ensure()
     if summaries is not None:
         summaries.ensure()
-    stream = delivery_stream(spark, landing, schemas)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        # One small record per delivery.
+        records = sorted(batch.collect(), key=lambda record: record.delivered_at)
+        for _, together in groupby(records, key=lambda record: record.delivered_at):
+            rows = reduce(DataFrame.unionByName, (read_delivery(spark, record) for record in together))
+            apply_delivery(rows, fact, first, last, adjacent_files=adjacent_files, summaries=summaries)
+
+    records = spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", ANY_AGE)
     query = (
-        stream.writeStream.foreachBatch(
-            lambda batch, _batch_id: apply_batch(
-                batch, fact, first, last, adjacent_files=adjacent_files, summaries=summaries
-            )
-        )
+        records.json(arrivals)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -202,7 +163,8 @@ def stream_window_counts(
     frames = []
     for name, folder in landing.items():
         schema = (schemas or {}).get(name) or spark.read.parquet(folder).schema
-        raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        files = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("recursiveFileLookup", True)
+        raw = files.parquet(folder)
         frames.append(raw.select(F.col(PICKUP)))
     pickups = reduce(DataFrame.unionByName, frames).where(F.col(PICKUP).isNotNull())
     counts = pickups.groupBy(F.window(PICKUP, "1 day", startTime="23 hours").alias("w")).agg(
