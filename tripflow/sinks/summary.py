@@ -7,6 +7,7 @@ committed versions alone, so a refresh that is stopped leaves the earlier summar
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,11 +82,17 @@ class SummaryStore:
 
         Nothing is written for other periods.  A touched period without fresh rows disappears.
         """
-        rows = as_stored(fresh, grain)
-        gone = touched.select(F.col("date").cast("string").alias("date"), F.lit(grain).alias("grain")).distinct()
+        self.merge_all({grain: (fresh, touched)})
+
+    def merge_all(self, changes: dict[str, tuple[DataFrame, DataFrame]]) -> None:
+        """``merge`` for several summaries at once: ``fresh`` and ``touched`` by grain, in one commit."""
+        parts = []
+        for grain, (fresh, touched) in changes.items():
+            gone = touched.select(F.col("date").cast("string").alias("date"), F.lit(grain).alias("grain")).distinct()
+            parts += [as_stored(fresh, grain), gone.withColumn("present", F.lit(False))]
         version = time.time_ns()
-        self._write(rows.unionByName(gone.withColumn("present", F.lit(False)), allowMissingColumns=True), version)
-        self._commit([grain], version, whole=False)
+        self._write(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), version)
+        self._commit(list(changes), version, whole=False)
 
 
 def as_stored(summary: DataFrame, grain: str) -> DataFrame:

@@ -6,8 +6,8 @@ folder.  The stream reads these records, so a delivery is always taken whole, ho
 files it has and however old they are.  The query's checkpoint notes which records are done.
 
 Every batch applies the guarded load: a delivery adds rows to the windows that the fact
-table lacks, and its other rows are ignored.  A batch that is stopped is undone and repeated
-through the fact table's journal; one repeated after its end finds its windows loaded.
+table lacks, and its other rows are ignored.  What a stopped batch has written is undone at
+the next start and the batch is repeated; one repeated after its end finds its windows loaded.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tripflow.operators.conform import conform_trips
 from tripflow.operators.dedup import deduplicate
 from tripflow.operators.rollups import DAILY, MONTHLY, summarize
 from tripflow.operators.windows import DateLike, as_date, route_rows
+from tripflow.plans.load import refresh_summaries
 from tripflow.schema import DELIVERED_AT, FILE_MONTH, LOAD_DATE, PICKUP
 from tripflow.sinks.fact import FactTable
 from tripflow.sinks.summary import SummaryStore
@@ -66,7 +67,6 @@ def apply_delivery(
     from the same file month.  Only a few keys per day come to the driver.
     """
     spark = rows.sparkSession
-    stopped = fact.discard_unfinished()
     staged = route_rows(rows, first, last, adjacent_files=adjacent_files)
     offered = staged.select(LOAD_DATE, "trip_period", calendar_date(PICKUP).alias("day")).distinct().collect()
     key = [LOAD_DATE, "trip_period"] if adjacent_files else [LOAD_DATE]
@@ -75,36 +75,36 @@ def apply_delivery(
         held = fact.read_run_dates(dates[0], dates[-1]).select(run_date_of(PICKUP).alias(LOAD_DATE), "trip_period")
         loaded = {tuple(row) for row in held.select(*key).distinct().collect()}
         offered = [row for row in offered if tuple(row[column] for column in key) not in loaded]
-    if offered:
-        open_keys = {(row[LOAD_DATE], row["trip_period"]) for row in offered}
-        stopped.add(fact.journal.begin(sorted(open_keys)))
-        wanted = F.broadcast(spark.createDataFrame(sorted(open_keys), f"{LOAD_DATE} date, trip_period string"))
-        fact.append(deduplicate(staged.join(wanted, [LOAD_DATE, "trip_period"], "left_semi")))
-    if summaries is not None and stopped:
-        # After a stopped load any period may be stale, so then both summaries are rebuilt.
-        if len(stopped) == 1 and offered:
-            update_summaries(summaries, fact, offered)
-        else:
-            for grain in (DAILY, MONTHLY):
-                summaries.replace(**{grain: summarize(fact.read(), grain)})
-    fact.journal.finish(stopped)
+    if not offered:
+        return
+    open_keys = sorted({(row[LOAD_DATE], row["trip_period"]) for row in offered})
+    load_id = fact.journal.begin(open_keys)
+    wanted = F.broadcast(spark.createDataFrame(open_keys, f"{LOAD_DATE} date, trip_period string"))
+    fact.append(deduplicate(staged.join(wanted, [LOAD_DATE, "trip_period"], "left_semi")))
+    if summaries is not None:
+        update_summaries(summaries, fact, offered)
+    fact.journal.finish({load_id})
 
 
 def update_summaries(store: SummaryStore, fact: FactTable, touched: list[Row]) -> None:
-    """Recompute the summary rows of the touched days and file months.
+    """Recompute the summary rows of the touched days and file months, in one commit.
 
     A day's trips lie in the partitions of that day and the day before, as windows run from
     23:00 to 23:00; a file month's in those of the month and the day before it.
     """
-    spark = fact.spark
     days = sorted({row.day for row in touched})
-    rows = fact.read_run_dates(days[0] - dt.timedelta(days=1), days[-1]).where(calendar_date(PICKUP).isin(days))
-    store.merge(DAILY, summarize(rows, DAILY), spark.createDataFrame([(day,) for day in days], "date date"))
+    of_days = fact.read_run_dates(days[0] - dt.timedelta(days=1), days[-1]).where(calendar_date(PICKUP).isin(days))
     months = sorted({row.trip_period for row in touched})
     start = dt.date.fromisoformat(f"{months[0]}-01") - dt.timedelta(days=1)
     end = dt.date.fromisoformat(f"{months[-1]}-01") + dt.timedelta(days=31)
-    rows = fact.read_run_dates(start, end).where(F.col("trip_period").isin(months))
-    store.merge(MONTHLY, summarize(rows, MONTHLY), spark.createDataFrame([(m,) for m in months], "date string"))
+    of_months = fact.read_run_dates(start, end).where(F.col("trip_period").isin(months))
+    periods = fact.spark.createDataFrame
+    store.merge_all(
+        {
+            DAILY: (summarize(of_days, DAILY), periods([(day,) for day in days], "date date")),
+            MONTHLY: (summarize(of_months, MONTHLY), periods([(month,) for month in months], "date string")),
+        }
+    )
 
 
 def load_new_deliveries(
@@ -127,6 +127,11 @@ def load_new_deliveries(
     fact.ensure()
     if summaries is not None:
         summaries.ensure()
+    stopped = fact.discard_unfinished()
+    if stopped:
+        if summaries is not None:
+            refresh_summaries(fact, summaries)
+        fact.journal.finish(stopped)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # One small record per delivery.
