@@ -81,7 +81,7 @@ def test_quality_of_unseen_texts(spark):
 
 
 def test_segmentations_are_distinct_and_decode_to_the_text(spark):
-    texts = [text for text in TEXTS if "▁" not in text]
+    texts = [*TEXTS, "x" * 3000, "▁▁ 😀é"]
     docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
     rows = decode_segmentations(sample_segmentations(docs, PIECES, samples=3), PIECES).collect()
     assert all(r.decoded == ("" if r.doc_id == 99 else texts[r.doc_id]) for r in rows)
@@ -94,9 +94,8 @@ def test_segmentations_are_distinct_and_decode_to_the_text(spark):
 
 def test_samples_follow_the_probabilities():
     segmenter, seen, chances = Segmenter(PIECES), Counter(), {}
-    for seed in range(4000):
-        found = segmenter.sample("qz", 9, seed)
-        seen[tuple(found[0][0])] += 1
-        chances |= {tuple(ids): exp(chance) for ids, chance, _ in found}
+    for found in segmenter.sample(["qz"] * 4000, 9, list(range(4000))):
+        seen[found[0][0]] += 1
+        chances |= {ids: exp(chance) for ids, chance, _ in found}
     assert sum(chances.values()) == pytest.approx(1)
     assert all(abs(seen[ids] / 4000 - chance) < 0.04 for ids, chance in chances.items())
