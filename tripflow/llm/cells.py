@@ -15,18 +15,22 @@ BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 200_000
 
 
-def in_blocks(members: DataFrame, key: str, id_col: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def in_blocks(
+    members: DataFrame, key: str, id_col: str, block_size: int = BLOCK_ROWS, size_col: str | None = None
+) -> DataFrame:
     """Lay out the buckets of ``key`` for comparison: buckets of one row are left out.
 
     A large bucket is dealt into blocks by id.  Each pair of blocks becomes a cell of at most
-    about twice ``block_rows`` rows, so no bucket lands in one task.  Adds the columns
-    ``first``, ``second`` (the cell's blocks) and ``own`` (the row's block).
+    about twice ``block_size``, so no bucket lands in one task.  Rows count as 1, or as what
+    ``size_col`` says.  Adds the columns ``first``, ``second`` (the cell's blocks) and ``own``
+    (the row's block).
     """
+    size = F.sum(size_col) if size_col else F.count("*")
     sizes = stored(
         members.groupBy(F.col(key).alias("_key"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), size.alias("size"))
         .where("n > 1")
-        .select("_key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")),
+        .select("_key", F.least("n", F.ceil(F.col("size") / block_size)).cast("int").alias("blocks")),
         "bucket-sizes",
     )
     shared = with_membership(members, F.col(key), sizes.select("_key"), "_shared").where("_shared").drop("_shared")

@@ -23,6 +23,8 @@ BANDS, BAND_ROWS = 32, 6
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
 MISS = 1e-5
+# Shingles in a block of texts that are compared in whole: 4 MiB, unless one text has more.
+BLOCK_SHINGLES = 1 << 19
 
 
 def shingles(words: WordHashes, text: str) -> np.ndarray:
@@ -92,37 +94,38 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "id long, n long, digest binary, signature binary")
 
 
-def candidates(cells: DataFrame, every_pair: bool) -> DataFrame:
-    """Pairs ``a b`` that pass the Bayesian test.
+def pairs_apart(table: pa.Table, pairs: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows and matches of the pairs that pass the Bayesian test and are not in one component.
 
-    Each pair is taken in the first band it shares.  Pairs in one component are skipped.
-    Without ``every_pair`` a text only names the most similar of the partners before it, so a
-    large group gives about one pair per text and band instead of all pairs.
+    Each pair is taken in the first band it shares.
     """
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+    component, band = table["component"].to_numpy(), table["band"].to_numpy()
+    for left, right in pairs:
+        apart = component[left] != component[right]
+        left, right, matches = surviving(signatures, left[apart], right[apart])
+        equal = (signatures[left] == signatures[right]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+        first = equal.argmax(axis=1) == band[left]
+        yield left[first], right[first], matches[first]
+
+
+def best_partners(cells: DataFrame) -> DataFrame:
+    """Pairs ``a b``: every text with the likeliest of the partners before it in each bucket."""
 
     def compare(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
-        ids, component, band = (table[name].to_numpy() for name in ("id", "component", "band"))
-        for left, right in pairs:
-            apart = component[left] != component[right]
-            left, right, matches = surviving(signatures, left[apart], right[apart])
-            equal = (signatures[left] == signatures[right]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
-            first = equal.argmax(axis=1) == band[left]
-            left, right, matches = left[first], right[first], matches[first]
-            if not every_pair:
-                best = np.lexsort((-matches, right))
-                best = best[np.unique(right[best], return_index=True)[1]]
-                left, right = left[best], right[best]
-            low, high = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
-            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+        ids = table["id"].to_numpy()
+        for left, right, matches in pairs_apart(table, pairs):
+            best = np.lexsort((-matches, right))
+            best = best[np.unique(right[best], return_index=True)[1]]
+            one, two = ids[left[best]], ids[right[best]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
 
     return compare_cells(cells, "key", compare, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough; texts are read for these alone."""
-    pairs = stored(pairs, "pairs")
-    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("wanted"), "paired")
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and whole set of ``shingles`` of the texts in ``wanted``, a frame of distinct ids."""
+    wanted = stored(wanted.toDF("wanted"), "wanted")
     texts = with_membership(docs, F.col("id"), wanted, "_wanted").where("_wanted").drop("_wanted")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,21 +134,76 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             found = [shingles(words, text.as_py() or "").tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
+    known = texts.join(wanted, F.col("id") == F.col("wanted"), "left_semi").mapInArrow(sets, "id long, shingles binary")
+    return stored(known.distinct(), "shingles")
+
+
+def similar(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two sets of shingles are similar enough to link their texts."""
+    if 100 * min(len(one), len(two)) < SIMILAR * max(len(one), len(two)):
+        return False
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= SIMILAR * (len(one) + len(two) - both)
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough; texts are read for these alone."""
+    pairs = stored(pairs, "pairs")
+    known = shingle_sets(docs, pairs.select("a").union(pairs.select("b")).distinct())
+
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                one, two = (np.frombuffer(side.as_py(), np.uint64) for side in (left, right))
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= SIMILAR * (len(one) + len(two) - both))
+            sides = zip(batch["left"], batch["right"], strict=True)
+            keep = [similar(*(np.frombuffer(side.as_py(), np.uint64) for side in pair)) for pair in sides]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    known = texts.join(wanted, F.col("id") == F.col("wanted"), "left_semi").mapInArrow(sets, "id long, shingles binary")
-    known = stored(known, "shingles")
     both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
     return stored(both.select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long"), "confirmed")
 
 
+def links_apart(cells: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a b`` that join all components between which a similar pair exists.
+
+    Texts that have a candidate in another component are brought together again, with their
+    whole shingle sets, and compared there.  A task only returns links that join something
+    new, so their number stays below that of the texts, however many pairs it compares.
+    """
+
+    def contest(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = table.select(["key", "band", "id", "component", "signature"])
+        for left, right, _ in pairs_apart(table, pairs):
+            yield from rows.take(pa.array(np.union1d(left, right))).to_batches()
+
+    schema = "key long, band int, id long, component long, signature binary"
+    contested = stored(compare_cells(cells, "key", contest, schema).dropDuplicates(["key", "id"]), "contested")
+    known = shingle_sets(docs, contested.select("id").distinct())
+    sizes = known.groupBy("id").agg(F.sum(F.octet_length("shingles") / 8).alias("size"))
+    blocks = in_blocks(contested.join(sizes, "id"), "key", "id", BLOCK_SHINGLES, "size")
+
+    def link(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sets = [np.frombuffer(found.as_py(), np.uint64) for found in table["shingles"]]
+        ids, component = table["id"].to_numpy(), table["component"].to_pylist()
+        above: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while node in above:
+                node = above[node]
+            return node
+
+        links = []
+        for left, right, matches in pairs_apart(table, pairs):
+            likeliest = np.argsort(-matches, kind="stable")
+            for one, two in zip(left[likeliest].tolist(), right[likeliest].tolist(), strict=True):
+                low, high = sorted((root(component[one]), root(component[two])))
+                if low != high and similar(sets[one], sets[two]):
+                    above[high] = low
+                    links.append((ids[one], ids[two]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return stored(compare_cells(blocks.join(known, "id"), "key", link, "a long, b long"), "links-apart")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of texts linked by a shingle similarity of at least 0.85.
 
@@ -154,9 +212,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
        values, pairs are pruned whose chance to be similar enough has become too small.
     3. Survivors are confirmed on their whole shingle sets.
 
-    Steps 2 and 3 run twice.  First every text names only its most similar partner, which
-    joins most of a large group; then all pairs between texts still apart are compared.  So
-    no link between groups is lost, and a group of copies does not emit all its pairs.
+    Steps 2 and 3 run twice.  First every text names only its most similar partners, which
+    joins most of a large group; then all pairs between texts still apart are compared, and
+    confirmed where they meet.  So no group is torn, and none emits all its pairs.
 
     Returns one row per input row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest
     id in the group, or its own) and ``kept`` (these are equal).  Ids are integers.  Texts
@@ -178,11 +236,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("key", "band", "id", "signature")
     )
     cells = stored(in_blocks(banded, "key", "id").withColumn("component", F.col("id")), "cells")
-    links = confirmed(candidates(cells, every_pair=False), rows)
+    links = confirmed(best_partners(cells), rows)
     groups = connected_components(links)
     apart = cells.drop("component").join(groups, F.col("id") == F.col("node"), "left")
     apart = apart.withColumn("component", F.coalesce("component", "id")).drop("node")
-    links = links.union(confirmed(candidates(apart, every_pair=True), rows))
+    links = links.union(links_apart(apart, rows))
     groups = connected_components(links)
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left")
