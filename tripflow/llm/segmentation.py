@@ -110,7 +110,7 @@ class Lattices:
         onward = np.where(after == ends[place], self.end, number[after])
         order = np.argsort(number[place], kind="stable")
         place, self.onward, self.piece = number[place][order], onward[order], piece[order]
-        self.first = np.searchsorted(place, np.arange(self.end + 1))
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=self.end))])
         self.begin = number[np.cumsum(lengths) - lengths]
 
         weights = np.where(self.piece < SPELLED, -SHARPNESS * np.log(self.piece + 1.0), 0.0)
