@@ -61,7 +61,16 @@ def test_dropping_exact_duplicates_keeps_columns_and_one_of_each(docs):
     left = drop_exact_duplicates(docs)
     assert left.columns == docs.columns
     # 2 is longer than 1 by a space; 8 has one more than 7 but differs in case.
-    assert sorted(r.doc_id for r in left.collect() if r.doc_id) == [2, 3, 4, 5, 7, 8, 9, 9, 10, 11]
+    assert sorted(str(r.doc_id) for r in left.collect()) == sorted("2 3 4 5 7 8 9 10 11".split())
+
+
+def test_exact_duplicates_are_dropped_row_by_row(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "onetext"), (1, "other text"), (2, "other text")]
+    rows += [(None, "one text"), (None, "no id"), (None, "no id"), (None, "no  id"), (None, "alone"), (3, None), (3, "")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in left) == [
+        ("1", "one text"), ("1", "other text"), ("3", ""), ("None", "alone"), ("None", "no  id")
+    ]
 
 
 def shingle_set(text):

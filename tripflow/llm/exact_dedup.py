@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import stored, with_membership, without_keys
+from tripflow.llm.common import stored, with_membership
 
 PREFIX_CHARS = 256
 
@@ -15,6 +15,40 @@ def squeezed(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
+def preference(*others: str) -> Column:
+    """Of equal texts the row stays for which this is largest."""
+    return F.struct("chars", F.col("id").isNotNull(), -F.col("id"), *others)
+
+
+def content_hashes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` (with ``content``) into those alone with their content and hashed ones.
+
+    The first come as they are.  The others have ``digest``, the hash of their content, in its
+    place and are stored.
+    """
+    prefix_key = F.struct(F.char_length("content"), F.xxhash64(F.substring("content", 1, PREFIX_CHARS)))
+    shared = (
+        rows.select(F.xxhash64(prefix_key).alias("key"))
+        .groupBy("key")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1")
+        .select("key")
+    )
+    split = with_membership(rows, F.xxhash64(prefix_key), shared, "suspect")
+    hashed = split.where("suspect").withColumn("digest", F.sha2("content", 256)).drop("content", "suspect")
+    return split.where("not suspect").drop("suspect"), stored(hashed, "content-hashes")
+
+
+def squeezed_rows(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
+    """``id``, number of ``chars`` and squeezed ``content`` of every row."""
+    return docs.select(
+        F.col(id_col).alias("id"),
+        F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("chars"),
+        squeezed(F.col(text_col)).alias("content"),
+        *others,
+    )
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the texts that are equal apart from ASCII white space.
 
@@ -30,21 +64,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     all empty texts are equal.  Rows that repeat an id within a group share its fate.
     A null id stays only if no equal text has an id.  Other columns are ignored.
     """
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("chars"),
-        squeezed(F.col(text_col)).alias("content"),
-    )
-    prefix_key = F.struct(F.char_length("content"), F.xxhash64(F.substring("content", 1, PREFIX_CHARS)))
-    shared = (
-        rows.select(F.xxhash64(prefix_key).alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("n"))
-        .where("n > 1")
-        .select("key")
-    )
-    split = with_membership(rows, F.xxhash64(prefix_key), shared, "suspect")
-    alone = split.where("not suspect").select(
+    alone, hashed = content_hashes(squeezed_rows(docs, id_col, text_col))
+    alone = alone.select(
         F.col("id").alias(id_col),
         F.col("content").alias(text_col),
         F.lit(None).cast("string").alias("text_sha256"),
@@ -52,13 +73,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
     )
-    hashed = stored(
-        split.where("suspect").select("id", "chars", F.sha2("content", 256).alias("digest")), "content-hashes"
-    )
-    order = F.struct("chars", F.col("id").isNotNull(), -F.col("id"))
     groups = stored(
         hashed.groupBy("digest")
-        .agg(F.max_by("id", order).alias("keep_id"), F.count("*").alias("group_size")),
+        .agg(F.max_by("id", preference()).alias("keep_id"), F.count("*").alias("group_size")),
         "content-groups",
     )
     compared = hashed.join(groups, "digest").select(
@@ -73,10 +90,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` drops; all columns are kept.
+    """``docs`` with exactly one row of each group of equal texts; all columns are kept.
 
-    An id that several rows share stays as long as one of them stays.
+    The row is chosen as in ``exact_duplicates``.  Each row is judged by itself, so repeated
+    rows, rows without an id and different texts under one id are all told apart.
     """
-    found = exact_duplicates(docs, id_col, text_col)
-    dropped = found.groupBy(id_col).agg(F.bool_or("kept").alias("kept")).where("not kept")
-    return without_keys(docs, id_col, dropped.select(id_col))
+    # Two hashes of id and text: rows that share them are repeats of each other.
+    row = F.struct(*(F.xxhash64(F.lit(i), F.col(id_col), F.lit(i), F.col(text_col)).alias(f"h{i}") for i in range(2)))
+    _, hashed = content_hashes(squeezed_rows(docs, id_col, text_col, row.alias("row")))
+    distinct = hashed.groupBy("digest", "row", "chars", "id").agg(F.count("*").alias("times"))
+    distinct = stored(distinct, "distinct-rows")
+    best = stored(distinct.groupBy("digest").agg(F.max_by("row", preference("row")).alias("best")), "best-rows")
+    judged = distinct.join(best, "digest").select(F.col("row").alias("_row"), "times", (F.col("row") == F.col("best")).alias("kept"))
+    judged = stored(judged.where("not kept or times > 1"), "judged-rows")
+
+    split = with_membership(docs.withColumn("_row", row), F.col("_row"), judged.select("_row"), "_suspect")
+    # Repeats collapse before they are shuffled, however many there are.
+    suspects = split.where("_suspect").dropDuplicates(["_row"])
+    left = suspects.join(judged.where("not kept").select("_row"), "_row", "left_anti")
+    return split.where("not _suspect").unionByName(left).select(*docs.columns)
