@@ -17,12 +17,11 @@ from tripflow.llm.segmentation import Segmenter, decode_segmentations, sample_se
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = f"{FOLDER}/byte_bpe_50k.tiktoken"
 PIECES = f"{FOLDER}/piece_bpe_32k.model"
-TEXTS = ["One two  three", " lead", "tail ", "a\nb\n\nc \n d", " x y", "", "<|endoftext|> it's 12'll", "é日本 ▁", "word " * 5000]
+TEXTS = ["One two  three", " lead", "tail ", "a\nb\n\nc \n d", " x y", "", "<|endoftext|> it's 12'll", "a<|endoftext|>b", "a b  <|endoftext|> c\n<|endoftext|><|endoftext|", "é日本 ▁", "word " * 5000]
 
 
 def test_tokens_equal_the_published_tokenizer():
     reference = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    reference.encode_special_tokens = True
     expected = [found.ids for found in reference.encode_batch(TEXTS, add_special_tokens=False)]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in ByteTokenizer(RANKS).encode(TEXTS)] == expected
 

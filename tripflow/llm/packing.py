@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -19,10 +21,18 @@ WINDOWS_PER_GROUP = 64
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@cache
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """Markers that are one token wherever they stand in a text, such as an end of text."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
 
 class ByteTokenizer:
     """Byte-level BPE over a file of ranks; token ids come as little-endian 32-bit bytes.
 
+    The tokenizer's JSON file lies beside the ranks, under the same name; it has the added tokens.
+
     A lone space or line feed between two other characters always starts a new token.  So
     a text is encoded word by word, and the ids of words seen before are looked up.
     """
@@ -34,7 +44,8 @@ class ByteTokenizer:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-        self.model = tiktoken.Encoding("ranks", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.added = added_tokens(os.path.splitext(ranks_file)[0] + ".json")
+        self.model = tiktoken.Encoding("ranks", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
         self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
         self.opens_word[[rank for word, rank in ranks.items() if word.startswith(b" ")]] = True
         self.known: dict[str, bytes] = {}
@@ -44,8 +55,9 @@ class ByteTokenizer:
         split = []
         for text in texts:
             words = text.split()
-            # Runs of white space reach over a word's start; such texts are encoded whole.
+            # Runs of white space and added tokens reach over a word's start; such texts are encoded whole.
             lone = words and len(text) - len("".join(words)) == len(words) - 1
+            lone = lone and not any(token in text for token in self.added)
             split.append(text.replace("\n", " \n").split(" ") if lone else None)
         self.learn(set(chain.from_iterable(words[1:] for words in split if words)))
         known = self.known
@@ -55,7 +67,7 @@ class ByteTokenizer:
         ]
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.model.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.model.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Encode the new ones among ``words`` in one go, cut where a token opens with a space."""
@@ -177,7 +189,8 @@ def pack_documents(
     shuffled, a document of any length fits and only a task's last window can stay partly
     empty.  Within a group the windows are balanced by Karmarkar-Karp differencing.
 
-    ``ranks_file`` is a BPE rank file on every executor.  ``end_token`` follows each document;
+    ``ranks_file`` is a BPE rank file on every executor, beside the tokenizer's JSON file of the
+    same name.  Added tokens that a text spells out get their own ids.  ``end_token`` follows each document;
     null texts count as empty and consist of it alone.  Returns one row per piece: ``id_col``,
     ``start`` and ``length`` in the document, ``doc_tokens`` of the whole document,
     ``sequence_id``, ``offset`` in it, and ``token_ids`` (little-endian 32-bit).  Repeated rows
