@@ -24,6 +24,22 @@ def test_broken_pages_give_no_text(html):
     assert parse(html).text() in ("", "<")
 
 
+def test_text_comes_from_the_part_that_holds_most_of_it():
+    story = "<p>" + "a long story " * 20
+    teaser = "<article><h2>Other</h2><p>Read on</article>"
+    found = parse(f"<body><p>site</p><main><div><h1>Title</h1>{story}</div>{teaser}</main>").text().split("\n\n")
+    assert found[:2] == ["Title", ("a long story " * 20).strip()] and "site" not in found
+    found = parse(f"<body><div>{story}</div>{teaser}").text()
+    assert found.startswith("a long story")
+
+
+def test_headings_before_the_article_belong_to_it():
+    story = "a long story " * 20
+    html = f"""<main><h2>Topics</h2><p>one, two</p><header><h1>Title</h1><p>by us</p></header><h2>Subtitle</h2>
+    <article><p>{story}</article><h2>More</h2><p>Read on</p></main>"""
+    assert parse(html).text().split("\n\n") == ["Title", "Subtitle", story.strip()]
+
+
 def test_site_template_is_removed_and_copies_are_not(spark):
     # No markup tells the slogan from the article; only its recurrence does.
     page = "<div>our slogan</div><div><p>story {}</p></div>"

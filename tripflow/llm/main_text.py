@@ -36,7 +36,8 @@ BLOCKS = frozenset(
     ul""".split()
 )
 PARTS = frozenset("div section ul ol dl table details figure center header".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+PROSE = frozenset([*HEADINGS, "p", "blockquote", "pre"])
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}}
 
 TAG = re.compile(
@@ -52,6 +53,7 @@ class Element:
     aside: bool
     article: bool
     main: bool
+    heading: str = ""
     part: int | None = None
     digest: int = 0
     prose: bool = False
@@ -65,6 +67,7 @@ class Block:
     text: str
     article: bool
     main: bool
+    heading: str
     parts: tuple[int, ...]
 
 
@@ -74,19 +77,39 @@ class Page:
     digests: dict[int, int] = field(default_factory=dict)
 
     def text(self, templates: frozenset[int] = frozenset()) -> str:
-        """The article's blocks, else those of the main part, else all; templates left out."""
+        """The blocks of the part that holds most of the text, with its headings; templates left out.
+
+        That is the article, else the main part, else the whole page.
+        """
+        dropped = {part for part, digest in self.digests.items() if digest in templates}
+        blocks = [block for block in self.blocks if not dropped.intersection(block.parts)]
+        size = sum(len(block.text) for block in blocks)
         for chosen in ("article", "main"):
-            if any(getattr(block, chosen) for block in self.blocks):
-                blocks = [block for block in self.blocks if getattr(block, chosen)]
+            if 2 * sum(len(block.text) for block in blocks if getattr(block, chosen)) > size:
+                blocks = with_headings(blocks, chosen)
                 break
+        return "\n\n".join(block.text for block in blocks)
+
+
+def with_headings(blocks: list[Block], chosen: str) -> list[Block]:
+    """Blocks inside the chosen part, and the headings before it that belong to it.
+
+    These are the headings right before it and, as the page's title, any of the first level.
+    """
+    kept, inside, adjacent = [], False, False
+    for block in reversed(blocks):
+        if getattr(block, chosen):
+            inside = adjacent = True
+            kept.append(block)
+        elif block.heading and (adjacent or inside and block.heading == "h1"):
+            kept.append(block)
         else:
-            blocks = self.blocks
-        dropped = {part for part, digest in self.digests.items() if digest in templates}
-        return "\n\n".join(block.text for block in blocks if not dropped.intersection(block.parts))
+            adjacent = False
+    return kept[::-1]
 
 
-def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not in_article:
+def is_aside(tag: str, attributes: str, in_content: bool) -> bool:
+    if tag in ASIDE_TAGS or tag == "header" and not in_content:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
@@ -120,7 +143,7 @@ def parse(html: str) -> Page:
         if text:
             top = open_elements[-1]
             parts = tuple(e.part for e in open_elements if e.part is not None)
-            page.blocks.append(Block(text, top.article, top.main, parts))
+            page.blocks.append(Block(text, top.article, top.main, top.heading, parts))
             top.digest = xxh3_64_intdigest(text, top.digest)
             top.filled = True
 
@@ -163,9 +186,10 @@ def parse(html: str) -> Page:
         while tag in CLOSED_BY.get(open_elements[-1].tag, ()):
             close()
         top = open_elements[-1]
-        aside = top.aside or is_aside(tag, found[3], top.article)
+        aside = top.aside or is_aside(tag, found[3], top.article or top.main)
         article = top.article or tag == "article" or "articleBody" in found[3]
-        element = Element(tag, aside, article, top.main or tag == "main")
+        heading = tag if tag in HEADINGS else top.heading
+        element = Element(tag, aside, article, top.main or tag == "main", heading)
         if tag in PARTS and not aside:
             element.part = len(page.digests) + len(open_elements) + position
         open_elements.append(element)
