@@ -91,6 +91,14 @@ def test_segmentations_are_distinct_and_decode_to_the_text(spark):
     }
 
 
+def test_unlikely_segmentations_are_found_too():
+    segmenter = Segmenter(PIECES)
+    for text, ways in [("a", 2), ("I", 2), ("a I", 4)]:
+        found = segmenter.sample([text], 9, [1])[0]
+        assert len({ids for ids, *_ in found}) == len(found) == ways
+        assert all(segmenter.decode(np.frombuffer(ids, "<u4").tolist()) == text for ids, *_ in found)
+
+
 def test_samples_follow_the_probabilities():
     segmenter, seen, chances = Segmenter(PIECES), Counter(), {}
     for found in segmenter.sample(["qz"] * 4000, 9, list(range(4000))):

@@ -127,11 +127,17 @@ class Lattices:
         # Chance of this edge and those before it at its place; the last one takes what is left.
         self.reached = reached - before
         self.reached[self.first[1:] - 1] = 1.0
-
-    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Random segmentation of each word: all edges in order, their number and the log chance."""
+        # Chance of the other edges at its place.  Beside a very likely edge it is their sum: 1
+        # minus the edge's chance would lose it.
+        chances = np.exp(self.logs)
+        small = np.add.reduceat(np.where(chances > 0.5, 0.0, chances), self.first[:-1]) if self.end else chances
+        self.others = np.where(chances > 0.5, small[place], 1.0 - chances)
+
+    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Random segmentation of each word: all edges in order, their number, the log chance and that of all others."""
         active, place = np.arange(len(words)), self.begin[words]
         counts, logs, turns = np.zeros(len(words), np.int64), np.zeros(len(words)), []
+        others = np.zeros(len(words))
         while len(active):
             keys = keys + GOLDEN
             # The longest piece is the likeliest, so few draws go on to the next edges.
@@ -140,6 +146,7 @@ class Lattices:
             while len(further):
                 edge[further] += 1
                 further = further[goal[further] > self.reached[edge[further]]]
+            others[active] += np.exp(logs[active]) * self.others[edge]
             logs[active] += self.logs[edge]
             counts[active] += 1
             turns.append((active, edge))
@@ -150,22 +157,41 @@ class Lattices:
         edges = np.empty(counts.sum(), np.int64)
         for turn, (active, edge) in enumerate(turns):
             edges[starts[active] + turn] = edge
-        return edges, counts, logs
+        return edges, counts, logs, others
+
+    def beside(self, word: int, taken: list[np.ndarray]) -> tuple[list[dict[int, int]], list[np.ndarray]]:
+        """The taken paths as a tree, and at each of its nodes the chance of every edge without them.
+
+        The chances are sums of what is left, so they are exact however small, and 0 if nothing is.
+        """
+        steps, places = [{}], [int(self.begin[word])]
+        for path in taken:
+            node = 0
+            for edge in path.tolist():
+                if edge not in steps[node]:
+                    steps[node][edge] = len(steps)
+                    steps.append({})
+                    places.append(int(self.onward[edge]))
+                node = steps[node][edge]
+        left = [np.empty(0)] * len(steps)
+        for node in reversed(range(len(steps))):
+            if places[node] < self.end:
+                low, high = self.first[places[node]], self.first[places[node] + 1]
+                left[node] = np.exp(self.logs[low:high])
+                for edge, after in steps[node].items():
+                    left[node][edge - low] *= left[after].sum()
+        return steps, left
 
     def draw_other(self, word: int, key: int, taken: list[np.ndarray]) -> tuple[list[int], float]:
-        """As ``draw`` for one word, but never one of ``taken``: their chances are taken out of each step."""
-        # What is left of each taken path's chance from every edge on.
-        rivals = [(path.tolist(), np.cumsum(self.logs[path][::-1])[::-1].tolist()) for path in taken]
-        place, found, chance = int(self.begin[word]), [], 0.0
+        """Random segmentation of one word that is none of ``taken``, and its log chance."""
+        steps, options = self.beside(word, taken)
+        place, node, found, chance = int(self.begin[word]), 0, [], 0.0
         while place < self.end:
             low, high = int(self.first[place]), int(self.first[place + 1])
-            left = np.exp(self.logs[low:high])
-            for path, logs in rivals:
-                left[path[len(found)] - low] -= exp(logs[len(found)])
-            reached = np.cumsum(np.maximum(left, 0.0))
+            reached = np.cumsum(np.exp(self.logs[low:high]) if node is None else options[node])
             goal = uniform(np.array([key + len(found)], np.uint64) * GOLDEN)[0] * reached[-1]
             edge = low + min(int(np.searchsorted(reached, goal, "right")), high - low - 1)
-            rivals = [rival for rival in rivals if rival[0][len(found)] == edge]
+            node = None if node is None else steps[node].get(edge)
             found.append(edge)
             chance += float(self.logs[edge])
             place = int(self.onward[edge])
@@ -173,18 +199,20 @@ class Lattices:
 
 
 class Draws:
-    """Drawn words, numbered in the order of drawing: their edges and log chances."""
+    """Drawn words, numbered in the order of drawing: their edges, log chances and the chances of all others."""
 
     def __init__(self):
-        self.edges, self.starts, self.counts, self.logs = np.empty(0, np.int64), *np.empty((2, 0), np.int64), np.empty(0)
+        self.edges, self.starts, self.counts = np.empty((3, 0), np.int64)
+        self.logs, self.others = np.empty((2, 0))
 
-    def add(self, edges: np.ndarray, counts: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    def add(self, edges: np.ndarray, counts: np.ndarray, logs: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Numbers of the new words."""
         starts = len(self.edges) + np.cumsum(counts) - counts
         self.edges = np.concatenate([self.edges, edges])
         self.starts = np.concatenate([self.starts, starts])
         self.counts = np.concatenate([self.counts, counts])
         self.logs = np.concatenate([self.logs, logs])
+        self.others = np.concatenate([self.others, others])
         return np.arange(len(self.logs) - len(logs), len(self.logs))
 
     def path(self, word: int) -> np.ndarray:
@@ -208,17 +236,18 @@ class Search:
     found: list[tuple[np.ndarray, float, float]] = field(default_factory=list)
     sets: list[tuple[np.ndarray, np.ndarray, int, list[int]]] = field(default_factory=list)
 
-    def add(self, sample: np.ndarray, draws: Draws) -> None:
+    def add(self, sample: np.ndarray, draws: Draws, lattices: Lattices) -> None:
         """Take a sample (numbers of drawn words) and split the set that it came from."""
         logs = draws.logs[sample]
         before = np.concatenate([[0.0], np.cumsum(logs)])
         self.found.append((sample, float(before[-1]), self.best))
-        rest = -np.expm1(logs[self.start :])
+        rest = draws.others[sample[self.start :]]
         if self.taken:
-            rest[0] -= np.exp(draws.logs[self.taken]).sum()
+            known = [draws.path(word) for word in [*self.taken, int(sample[self.start])]]
+            rest[0] = lattices.beside(self.words[self.start], known)[1][0].sum()
         noises = uniform(np.uint64(self.key) + np.arange(len(rest), dtype=np.uint64) * GOLDEN + np.uint64(len(self.found)))
         with np.errstate(divide="ignore", over="ignore"):
-            mass = before[self.start : -1] + np.log(np.where(rest > 1e-12, rest, 0.0))
+            mass = before[self.start : -1] + np.log(rest)
             # Largest perturbed value in each set, given that it lies below the one just taken.
             values = mass - np.log(np.exp(mass - self.best) - np.log(noises))
         self.sets.append((values, sample, self.start, self.taken))
@@ -245,7 +274,8 @@ def branched(searches: list[Search], lattices: Lattices, draws: Draws, turn: int
         edges += path
         counts.append(len(path))
         logs.append(chance)
-    others = draws.add(np.array(edges, np.int64), np.array(counts, np.int64), np.array(logs))
+    logs = np.array(logs)
+    others = draws.add(np.array(edges, np.int64), np.array(counts, np.int64), logs, -np.expm1(logs))
     return [
         (search, np.append(parent[: search.start], other), search.start + 1)
         for search, parent, other in zip(searches, parents, others, strict=True)
@@ -297,7 +327,7 @@ class Segmenter:
             fresh = draws.add(*lattices.draw(np.concatenate(wanted), np.concatenate(keys)))
             fresh = np.split(fresh, np.cumsum([len(part) for part in wanted])[:-1])
             for (search, kept, _), rest in zip(waiting, fresh, strict=True):
-                search.add(np.concatenate([kept, rest]), draws)
+                search.add(np.concatenate([kept, rest]), draws, lattices)
             waiting = [search for search, *_ in waiting if search.best > -np.inf]
             if turn < samples - 1:
                 waiting = branched(waiting, lattices, draws, turn)
