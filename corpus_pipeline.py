@@ -28,8 +28,8 @@ def keep_one_of_equal_documents(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of texts that share four fifths of their five-word sequences."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -94,6 +94,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert lowest[3] == 1 and lowest[8] == 7
 
 
+def test_pipeline_drops_texts_from_four_fifths_on(spark):
+    # Changing one word in the middle replaces 5 shingles of 46: a similarity of 41 / 51, or 0.804.
+    # In the last text it is one of 44 words: 35 / 45, or 0.78.
+    long, short = STORY[:50], STORY[100:144]
+    texts = [long, [*long[:25], "other", *long[26:]], short, [*short[:20], "other", *short[21:]]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in dict(STAGES)["near dedup"](spark, docs, "").collect()} == {0, 2, 3}
+    assert near_duplicates(docs).where("kept").count() == 4
+
+
 def test_repeated_passages_match_brute_force(docs):
     split = [(i, (text or "").encode().split()) for i, text in TEXTS]
     first = {}

@@ -16,11 +16,11 @@ from tripflow.llm.common import connected_components, stored, with_membership, w
 from tripflow.llm.words import WordHashes, scrambled, sequence_hashes
 
 SHINGLE = 5
-# Texts are linked at this similarity, in hundredths of the union.
+# Texts are linked at this similarity, in hundredths of the union, unless told otherwise.
 SIMILAR = 85
-# 32 bands of 6: two texts of similarity 0.85 share no band once in four million times.
-BANDS, BAND_ROWS = 32, 6
-HASHES = BANDS * BAND_ROWS
+HASHES = 192
+# Two texts that are just similar enough share no band at most this often.
+UNSEEN = 1e-6
 BATCH = 32
 MISS = 1e-5
 # Shingles in a block of texts that are compared in whole: 4 MiB, unless one text has more.
@@ -49,6 +49,13 @@ def signature(found: np.ndarray) -> bytes:
     return (scrambled(lowest) & np.uint64(255)).astype(np.uint8).tobytes()
 
 
+@cache
+def band_rows(percent: int) -> int:
+    """Hashes in a band: as many as possible while similar texts still meet in one."""
+    fitting = (rows for rows in range(16, 1, -1) if (1 - (percent / 100) ** rows) ** (HASHES // rows) <= UNSEEN)
+    return next(fitting, 1)
+
+
 @cache
 def fewest_matches(similar: float) -> list[int]:
     """Matches that a pair needs after each batch of hashes to stay in the race.
@@ -65,10 +72,12 @@ def fewest_matches(similar: float) -> list[int]:
     return needed
 
 
-def surviving(signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def surviving(
+    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs that no batch of hashes rules out, and their number of matches."""
     matches = np.zeros(len(left), np.int32)
-    for batch, needed in enumerate(fewest_matches(SIMILAR / 100)):
+    for batch, needed in enumerate(fewest_matches(percent / 100)):
         part = signatures[:, batch * BATCH : (batch + 1) * BATCH]
         matches += (part[left] == part[right]).sum(axis=1, dtype=np.int32)
         alive = matches >= needed
@@ -94,27 +103,31 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "id long, n long, digest binary, signature binary")
 
 
-def pairs_apart(table: pa.Table, pairs: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def pairs_apart(
+    table: pa.Table, pairs: Iterator, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows and matches of the pairs that pass the Bayesian test and are not in one component.
 
     Each pair is taken in the first band it shares.
     """
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
     component, band = table["component"].to_numpy(), table["band"].to_numpy()
+    rows = band_rows(percent)
+    banded = HASHES // rows * rows
     for left, right in pairs:
         apart = component[left] != component[right]
-        left, right, matches = surviving(signatures, left[apart], right[apart])
-        equal = (signatures[left] == signatures[right]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+        left, right, matches = surviving(signatures, left[apart], right[apart], percent)
+        equal = (signatures[left] == signatures[right])[:, :banded].reshape(-1, banded // rows, rows).all(axis=2)
         first = equal.argmax(axis=1) == band[left]
         yield left[first], right[first], matches[first]
 
 
-def best_partners(cells: DataFrame) -> DataFrame:
+def best_partners(cells: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a b``: every text with the likeliest of the partners before it in each bucket."""
 
     def compare(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids = table["id"].to_numpy()
-        for left, right, matches in pairs_apart(table, pairs):
+        for left, right, matches in pairs_apart(table, pairs, percent):
             best = np.lexsort((-matches, right))
             best = best[np.unique(right[best], return_index=True)[1]]
             one, two = ids[left[best]], ids[right[best]]
@@ -138,15 +151,15 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(known.distinct(), "shingles")
 
 
-def similar(one: np.ndarray, two: np.ndarray) -> bool:
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     """Whether two sets of shingles are similar enough to link their texts."""
-    if 100 * min(len(one), len(two)) < SIMILAR * max(len(one), len(two)):
+    if 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
         return False
     both = len(np.intersect1d(one, two, assume_unique=True))
-    return 100 * both >= SIMILAR * (len(one) + len(two) - both)
+    return 100 * both >= percent * (len(one) + len(two) - both)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough; texts are read for these alone."""
     pairs = stored(pairs, "pairs")
     known = shingle_sets(docs, pairs.select("a").union(pairs.select("b")).distinct())
@@ -154,14 +167,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = zip(batch["left"], batch["right"], strict=True)
-            keep = [similar(*(np.frombuffer(side.as_py(), np.uint64) for side in pair)) for pair in sides]
+            keep = [similar(*(np.frombuffer(side.as_py(), np.uint64) for side in pair), percent) for pair in sides]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
     return stored(both.select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long"), "confirmed")
 
 
-def links_apart(cells: DataFrame, docs: DataFrame) -> DataFrame:
+def links_apart(cells: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links ``a b`` that join all components between which a similar pair exists.
 
     Texts that have a candidate in another component are brought together again, with their
@@ -171,7 +184,7 @@ def links_apart(cells: DataFrame, docs: DataFrame) -> DataFrame:
 
     def contest(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = table.select(["key", "band", "id", "component", "signature"])
-        for left, right, _ in pairs_apart(table, pairs):
+        for left, right, _ in pairs_apart(table, pairs, percent):
             yield from rows.take(pa.array(np.union1d(left, right))).to_batches()
 
     schema = "key long, band int, id long, component long, signature binary"
@@ -191,11 +204,11 @@ def links_apart(cells: DataFrame, docs: DataFrame) -> DataFrame:
             return node
 
         links = []
-        for left, right, matches in pairs_apart(table, pairs):
+        for left, right, matches in pairs_apart(table, pairs, percent):
             likeliest = np.argsort(-matches, kind="stable")
             for one, two in zip(left[likeliest].tolist(), right[likeliest].tolist(), strict=True):
                 low, high = sorted((root(component[one]), root(component[two])))
-                if low != high and similar(sets[one], sets[two]):
+                if low != high and similar(sets[one], sets[two], percent):
                     above[high] = low
                     links.append((ids[one], ids[two]))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
@@ -204,8 +217,10 @@ def links_apart(cells: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(compare_cells(blocks.join(known, "id"), "key", link, "a long, b long"), "links-apart")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of texts linked by a shingle similarity of at least 0.85.
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILAR
+) -> DataFrame:
+    """Groups of texts linked by a shingle similarity of at least ``percent`` hundredths.
 
     1. Texts with the same shingle set form a class and go on as one, under its smallest id.
     2. Classes that share a band of MinHash values are compared inside tasks.  After every 32
@@ -229,18 +244,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.min("id").alias("id"), F.count("*").alias("texts"), F.first("signature").alias("signature"))
     )
     classes = stored(classes, "classes")
-    places = F.expr(f"substring(signature, band * {BAND_ROWS} + 1, {BAND_ROWS})")
+    rows_in_band = band_rows(percent)
+    places = F.expr(f"substring(signature, band * {rows_in_band} + 1, {rows_in_band})")
     banded = (
-        classes.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+        classes.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(HASHES // rows_in_band - 1))).alias("band"))
         .withColumn("key", F.xxhash64("band", places))
         .select("key", "band", "id", "signature")
     )
     cells = stored(in_blocks(banded, "key", "id").withColumn("component", F.col("id")), "cells")
-    links = confirmed(best_partners(cells), rows)
+    links = confirmed(best_partners(cells, percent), rows, percent)
     groups = connected_components(links)
     apart = cells.drop("component").join(groups, F.col("id") == F.col("node"), "left")
     apart = apart.withColumn("component", F.coalesce("component", "id")).drop("node")
-    links = links.union(links_apart(apart, rows))
+    links = links.union(links_apart(apart, rows, percent))
     groups = connected_components(links)
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left")
@@ -255,7 +271,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILAR
+) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; all columns are kept."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
+    dropped = near_duplicates(docs, id_col, text_col, percent).where("not kept").select(id_col).distinct()
     return without_keys(docs, id_col, dropped)
