@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import language_id, packing, quality
 from tripflow.llm.exact_dedup import exact_duplicates
+from tripflow.llm.fitted_packing import pack_whole_documents
 from tripflow.llm.main_text import extract_main_text
 from tripflow.llm.minhash_dedup import near_duplicates
 from tripflow.llm.near_vectors import near_vectors
@@ -44,6 +45,14 @@ def pack_into_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fit_into_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in as few sequences of 2048 tokens as possible, whole if it fits."""
+    pieces = pack_whole_documents(read(spark, tables_dir, "documents"), "$TOKENIZER_DIR/word_bpe_49k.json")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of them."""
     docs = read(spark, tables_dir, "documents")
