@@ -29,7 +29,7 @@ def test_tokens_equal_the_published_tokenizer():
 def test_packed_pieces_give_back_every_document(spark):
     docs = spark.createDataFrame([*enumerate(TEXTS), (99, None)], "doc_id long, text string")
     rows = pack_documents(docs.repartition(2), RANKS).collect()
-    texts = dict(zip(range(len(TEXTS)), ByteTokenizer(RANKS).encode(TEXTS), strict=True)) | {99: b""}
+    texts = dict(enumerate(ByteTokenizer(RANKS).encode(TEXTS))) | {99: b""}
     for i, ids in texts.items():
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         assert b"".join(bytes(r.token_ids) for r in pieces) == ids + (1).to_bytes(4, "little")

@@ -1,6 +1,7 @@
 """Operators on texts against brute force, over small rows that hold the odd cases."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -104,27 +105,52 @@ def test_pipeline_drops_texts_from_four_fifths_on(spark):
     assert near_duplicates(docs).where("kept").count() == 4
 
 
-def test_repeated_passages_match_brute_force(docs):
-    split = [(i, (text or "").encode().split()) for i, text in TEXTS]
+def without_repeated_passages(texts):
+    """Id, words, words removed and hash of what is left, compared window by window."""
+    split = [(i, (text or "").encode().split()) for i, text in texts]
     first = {}
     for i, words in split:
-        for start in range(len(words) - 49 if i else 0):
+        for start in range(len(words) - 49 if i is not None else 0):
             window = tuple(words[start : start + 50])
             first[window] = min(i, first.get(window, i))
-    expected = []
+    found = []
     for i, words in split:
         gone = set()
-        for start in range(len(words) - 49 if i else 0):
+        for start in range(len(words) - 49 if i is not None else 0):
             if first[tuple(words[start : start + 50])] < i:
                 gone.update(range(start, start + 50))
         kept = b" ".join(word for place, word in enumerate(words) if place not in gone)
-        expected.append((str(i), len(words), len(gone), hashlib.sha256(kept).hexdigest()))
-    rows = drop_repeated_passages(docs).collect()
-    found = [(str(r.doc_id), r.n_words, r.n_removed, hashlib.sha256(r.text.encode()).hexdigest()) for r in rows]
-    assert sorted(found) == sorted(expected)
+        found.append((str(i), len(words), len(gone), hashlib.sha256(kept).hexdigest()))
+    return sorted(found)
+
+
+def stripped(docs, **options):
+    rows = drop_repeated_passages(docs, **options).collect()
+    return sorted((str(r.doc_id), r.n_words, r.n_removed, hashlib.sha256(r.text.encode()).hexdigest()) for r in rows)
+
+
+def test_repeated_passages_match_brute_force(docs):
+    expected = without_repeated_passages(TEXTS)
+    assert stripped(docs) == expected
     assert sum(row[2] for row in expected) > 500
 
 
+@pytest.mark.parametrize("width_bits", [6, 12])
+def test_a_full_sketch_changes_no_result(spark, width_bits):
+    draw = random.Random(width_bits)
+    # Made-up texts put together from few passages, cut and changed at random places.
+    passages = [[draw.choice("abcdefgh") * draw.randrange(1, 9) for _ in range(draw.randrange(60, 200))] for _ in range(12)]
+    passages += [["same"] * 300, ["one", "two"] * 90]
+    texts = []
+    for i in range(120):
+        words = [word for part in draw.choices(passages, k=draw.randrange(1, 5)) for word in part[draw.randrange(30) :]]
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(len(words))] = "changed"
+        texts.append((i // 2 if i % 10 == 0 else i, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    assert stripped(docs, width_bits=width_bits) == without_repeated_passages(texts)
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, drop_repeated_passages])
 def test_empty_table(empty, operator):
     assert operator(empty).count() == 0
@@ -133,3 +159,11 @@ def test_empty_table(empty, operator):
 def test_stages_keep_the_columns(docs):
     for name, stage in STAGES[1:4]:
         assert stage(docs.sparkSession, docs, "").columns == docs.columns, name
+
+
+def test_passage_stage_keeps_untouched_texts(spark):
+    passage = " ".join(STORY[:60])
+    rows = [(1, passage + "\n new\tlines", 7), (2, passage, 7), (3, passage + " and more", 7), (4, None, 7), (5, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    left = {tuple(row) for row in dict(STAGES)["passage dedup"](spark, docs, "").collect()}
+    assert left == {rows[0], (3, "and more", 8), rows[3], rows[4]}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,24 @@ def with_membership(rows: DataFrame, key: Column, keys: DataFrame, flag: str) ->
         .groupBy(F.expr(f"_slot div {PAGE_SLOTS}").alias("_page"))
         .agg(F.bitmap_construct_agg(F.col("_slot") % PAGE_SLOTS).alias("_bits"))
     )
-    own = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
-    byte = F.conv(F.hex(F.expr(f"substring(_bits, cast(_own % {PAGE_SLOTS} div 8 as int) + 1, 1)")), 16, 10)
+    own, page, bits, byte = unused_names(rows, 4)
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
+    hit = F.expr(f"substring({bits}, cast({own} % {PAGE_SLOTS} div 8 as int) + 1, 1)")
     return (
-        rows.withColumn("_own", F.when(key.isNotNull(), own))
-        .join(F.broadcast(pages), F.expr(f"_own div {PAGE_SLOTS}") == F.col("_page"), "left")
-        .withColumn("_byte", byte.cast("int"))
-        .withColumn(flag, F.coalesce(F.expr("shiftright(_byte, cast(_own % 8 as int)) & 1") == 1, F.lit(False)))
-        .drop("_own", "_page", "_bits", "_byte")
+        rows.withColumn(own, F.when(key.isNotNull(), slot))
+        .join(F.broadcast(pages.toDF(page, bits)), F.expr(f"{own} div {PAGE_SLOTS}") == F.col(page), "left")
+        .withColumn(byte, F.conv(F.hex(hit), 16, 10).cast("int"))
+        .withColumn(flag, F.coalesce(F.expr(f"shiftright({byte}, cast({own} % 8 as int)) & 1") == 1, F.lit(False)))
+        .drop(own, page, bits, byte)
     )
 
 
+def unused_names(rows: DataFrame, number: int) -> list[str]:
+    """Names for helper columns that no column of ``rows`` has."""
+    taken = {name.lower() for name in rows.columns}
+    return list(islice((name for name in map("_{}".format, count()) if name not in taken), number))
+
+
 def without_keys(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """Rows whose ``key`` is not in the one-column frame ``dropped``; only suspects are shuffled."""
     flagged = with_membership(rows, F.col(key), dropped, "_suspect")
@@ -64,9 +73,9 @@ def class_sample(rows: DataFrame, label: str, key: Column, per_class: int) -> Da
     """
     labelled = rows.where(F.col(label).isNotNull())
     counts = labelled.groupBy(F.col(label).alias("_class")).agg(F.count("*").alias("_rows"))
-    # One row per class; a left side of any size is streamed past it.
+    # One row per class, so rows stay where they are, however common their class is.
     share = F.pmod(F.xxhash64(key), F.lit(1_000_000)) * F.col("_rows") < F.lit(per_class * 1_000_000)
-    return labelled.join(counts, F.col(label) == F.col("_class")).where(share).drop("_class", "_rows")
+    return labelled.join(F.broadcast(counts), F.col(label) == F.col("_class")).where(share).drop("_class", "_rows")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -300,14 +300,17 @@ def pack_whole_documents(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.spark_partition_id().cast("long").alias("task")
     )
     pieces = stored(cut_documents(rows, tokenizer_file, end_token, window), "pieces")
+    full = F.struct((-1 - F.col("task") * (1 << 40) - F.col("nth")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    full = pieces.where(F.col("length") == window).withColumn("place", full)
+    pieces = pieces.where(F.col("length") < window)
     counts = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("number"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "task", F.coalesce(F.sum("number").over(earlier), F.lit(0)).alias("before"))
-    # One row per length: at most ``window``.
+    # Full pieces are sequences of their own and need no place.  Of the others there is one row per length.
     totals = {row.length: row.number for row in counts.groupBy("length").agg(F.sum("number").alias("number")).collect()}
     place = places(Plan(totals, window))
     placed = pieces.join(before, ["length", "task"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
-    return placed.select(
+    return placed.select(*full.columns).unionByName(full).select(
         F.col("id").alias(id_col), "piece", "start", F.col("length").cast("long").alias("length"), "place.sequence_id", "place.offset", "token_ids"
     )
 

@@ -13,7 +13,7 @@ from xxhash import xxh3_128_digest
 
 from tripflow.llm.cells import compare_cells, in_blocks
 from tripflow.llm.common import connected_components, stored, with_membership, without_keys
-from tripflow.llm.words import WordHashes, scrambled, sequence_hashes
+from tripflow.llm.words import scrambled, sequence_hashes, word_hashes
 
 SHINGLE = 5
 # Texts are linked at this similarity, in hundredths of the union, unless told otherwise.
@@ -27,12 +27,12 @@ MISS = 1e-5
 BLOCK_SHINGLES = 1 << 19
 
 
-def shingles(words: WordHashes, text: str) -> np.ndarray:
+def shingles(text: str) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles; A to Z count as lower case.
 
     A text of fewer words has its whole word sequence as one shingle, an empty one none.
     """
-    values = words.of(text.encode("utf-8", "replace").lower().split())
+    values = word_hashes(text.encode("utf-8", "replace").lower().split())
     return np.unique(scrambled(sequence_hashes(values, min(SHINGLE, len(values)) or 1)))
 
 
@@ -89,11 +89,10 @@ def sketch(docs: DataFrame) -> DataFrame:
     """For columns ``id text``: ``id``, ``n`` shingles, ``digest`` of their set and ``signature``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
         for batch in batches:
             sizes, digests, signatures = [], [], []
             for text in batch.column(1):
-                found = shingles(words, text.as_py() or "")
+                found = shingles(text.as_py() or "")
                 sizes.append(len(found))
                 digests.append(xxh3_128_digest(found.tobytes()) if len(found) else None)
                 signatures.append(signature(found) if len(found) else None)
@@ -142,9 +141,8 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     texts = with_membership(docs, F.col("id"), wanted, "_wanted").where("_wanted").drop("_wanted")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
         for batch in batches:
-            found = [shingles(words, text.as_py() or "").tobytes() for text in batch.column(1)]
+            found = [shingles(text.as_py() or "").tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
     known = texts.join(wanted, F.col("id") == F.col("wanted"), "left_semi").mapInArrow(sets, "id long, shingles binary")

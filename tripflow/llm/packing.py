@@ -34,10 +34,13 @@ class ByteTokenizer:
     The tokenizer's JSON file lies beside the ranks, under the same name; it has the added tokens.
 
     A lone space or line feed between two other characters always starts a new token.  So
-    a text is encoded word by word, and the ids of words seen before are looked up.
+    a text is encoded word by word, and the ids of words seen before are looked up.  About
+    ``limit`` words are remembered, some 60 MB.
     """
 
-    limit = 1_000_000
+    limit = 300_000
+    # Texts are taken in parts of about this many characters.
+    part = 1 << 22
 
     def __init__(self, ranks_file: str):
         import tiktoken
@@ -50,8 +53,18 @@ class ByteTokenizer:
         self.opens_word[[rank for word, rank in ranks.items() if word.startswith(b" ")]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text."""
+        part, size = [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size >= self.part:
+                yield from self.encode_part(part)
+                part, size = [], 0
+        yield from self.encode_part(part)
+
+    def encode_part(self, texts: list[str]) -> list[bytes]:
         split = []
         for text in texts:
             words = text.split()

@@ -1,4 +1,10 @@
-"""Remove passages that an earlier document already has, with a count-min prefilter."""
+"""Remove passages that an earlier document already has, with a count-min prefilter.
+
+Windows of 50 words that follow each other mostly have the same smallest ten-word hash, their
+anchor.  They are handled together as one passage of about 70 words, so a text gives one small
+row for about 20 windows.  Only where an anchor stands in different passages are their single
+windows compared.
+"""
 
 from __future__ import annotations
 
@@ -11,19 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripflow.llm.common import stored, with_membership
+from tripflow.llm.common import stored, unused_names, with_membership
 from tripflow.llm.words import (
+    FACTOR,
     SECOND_FACTOR,
-    WordHashes,
     scrambled,
     sequence_hashes,
     sliding_min,
+    word_hashes,
 )
 
 WINDOW = 50
 # A window is counted by the smallest hash among its runs of this many words.
 ANCHOR = 10
-ROWS, WIDTH_BITS = 2, 22
+# 16 MiB of counters.  With very much text they fill up and single out less; then a row of some
+# 50 bytes is shuffled for each passage, a fifteenth of the text.
+ROWS, WIDTH_BITS = 2, 23
 SKETCH_PIECES = 64
 
 
@@ -33,29 +42,29 @@ def anchors(values: np.ndarray, window: int) -> np.ndarray:
     return sliding_min(scrambled(sequence_hashes(values, size)), window - size + 1)
 
 
-def cells(hashes: np.ndarray, row: int) -> np.ndarray:
+def cells(hashes: np.ndarray, row: int, width_bits: int) -> np.ndarray:
     """Cell of each hash in one row of the sketch."""
     factor = np.uint64((0x9E3779B97F4A7C15, 0xD1342543DE82EF95)[row])
-    return (hashes * factor >> np.uint64(64 - WIDTH_BITS)).astype(np.int64)
+    return (hashes * factor >> np.uint64(64 - width_bits)).astype(np.int64)
 
 
-def count_windows(rows: DataFrame, window: int) -> np.ndarray:
+def count_windows(rows: DataFrame, window: int, width_bits: int) -> np.ndarray:
     """Merged count-min sketch of the documents' anchors; counts above 1 are stored as 2.
 
-    The sketch has a fixed size of 8 MiB.  Partition sketches are cut into pieces and added
+    The sketch has a fixed size.  Partition sketches are cut into pieces and added
     up by piece; only the merged one reaches the driver.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = WordHashes(), np.zeros((ROWS, 1 << WIDTH_BITS), np.uint8)
+        counts = np.zeros((ROWS, 1 << width_bits), np.uint8)
         for batch in batches:
             for text in batch.column(0):
-                values = words.of(text.as_py().encode("utf-8", "replace").split())
+                values = word_hashes(text.as_py().encode("utf-8", "replace").split())
                 if len(values) >= window:
                     found = np.unique(anchors(values, window))
                     for row in range(ROWS):
                         # Two anchors of one document in one cell must count twice.
-                        cell, times = np.unique(cells(found, row), return_counts=True)
+                        cell, times = np.unique(cells(found, row, width_bits), return_counts=True)
                         counts[row, cell] = np.minimum(2, counts[row, cell] + np.minimum(times, 2))
         pieces = counts.reshape(SKETCH_PIECES, -1)
         used = [piece for piece in range(SKETCH_PIECES) if pieces[piece].any()]
@@ -74,96 +83,156 @@ def count_windows(rows: DataFrame, window: int) -> np.ndarray:
         )
 
     schema = "piece int, counts binary"
-    total = np.zeros((SKETCH_PIECES, ROWS * (1 << WIDTH_BITS) // SKETCH_PIECES), np.uint8)
+    total = np.zeros((SKETCH_PIECES, ROWS * (1 << width_bits) // SKETCH_PIECES), np.uint8)
     sketches = rows.select("text").mapInArrow(sketch, schema).repartition("piece").mapInArrow(merge, schema)
     for piece, packed in sketches.collect():
         total[piece] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return total.reshape(ROWS, -1)
 
 
-WINDOWS = pa.schema([("low", pa.int64()), ("high", pa.int32()), ("row", pa.int64()), ("place", pa.int32())])
+RUNS = {"row": np.int64, "check": np.int64, "id": np.int64, "place": np.int32, "count": np.int32}
+PASSAGES = RUNS | {"anchor": np.int64, "low": np.int64, "high": np.int64}
+WINDOWS = RUNS | {"low": np.int64, "high": np.int64}
+
+
+def ddl(columns: dict[str, type]) -> str:
+    return ", ".join(f"{name} {'long' if kind is np.int64 else 'int'}" for name, kind in columns.items())
+
+
+def as_batches(found: Iterator[tuple], columns: dict[str, type]) -> Iterator[pa.RecordBatch]:
+    """Join the arrays found in one text after another; single numbers hold for all their rows."""
+    parts, size = [], 0
+
+    def batch() -> pa.RecordBatch:
+        arrays = [np.concatenate(column).astype(kind) for column, kind in zip(zip(*parts, strict=True), columns.values(), strict=True)]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), list(columns))
+
+    for values in found:
+        length = max(map(np.size, values))
+        parts.append([value if np.ndim(value) else np.full(length, value) for value in values])
+        size += length
+        if size > 200_000:
+            yield batch()
+            parts, size = [], 0
+    if parts:
+        yield batch()
 
 
-def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
-    """Windows (columns ``row`` and ``place``) that also start in a document with a smaller id."""
-    counts = count_windows(rows, window)
-    shared = rows.sparkSession.sparkContext.broadcast(zlib.compress(counts.tobytes(), 1))
+def window_hashes(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of every window."""
+    return tuple(scrambled(sequence_hashes(values, window, factor)) for factor in (FACTOR, SECOND_FACTOR))
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
-        repeated = np.frombuffer(zlib.decompress(shared.value), np.uint8).reshape(ROWS, -1) > 1
+
+def suspected_passages(rows: DataFrame, window: int, width_bits: int) -> DataFrame:
+    """Runs of windows with one anchor, where the sketch counts the anchor in several documents.
+
+    ``low`` and ``high`` identify a passage's words: its first and last window cover all of them.
+    """
+    counts = count_windows(rows, window, width_bits)
+    shared = rows.sparkSession.sparkContext.broadcast(zlib.compress((counts > 1).tobytes(), 1))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        repeated = np.frombuffer(zlib.decompress(shared.value), bool).reshape(ROWS, -1)
         for batch in batches:
-            found, size = [], 0
-            for row, doc, text in zip(*(batch.column(i) for i in range(3)), strict=True):
-                values = words.of(text.as_py().encode("utf-8", "replace").split())
+            for row, check, doc, text in zip(*batch.columns, strict=True):
+                values = word_hashes(text.as_py().encode("utf-8", "replace").split())
                 if len(values) < window:
                     continue
                 anchor = anchors(values, window)
-                places = np.flatnonzero(np.logical_and.reduce([repeated[i, cells(anchor, i)] for i in range(ROWS)]))
-                if len(places):
-                    low = scrambled(sequence_hashes(values, window))[places]
-                    high = scrambled(sequence_hashes(values, window, SECOND_FACTOR))[places] >> np.uint64(32)
-                    found.append((low.view(np.int64), high.astype(np.uint32).view(np.int32), row, places, doc))
-                    size += len(places)
-                if size > 500_000:
-                    yield window_rows(found)
-                    found, size = [], 0
-            if found:
-                yield window_rows(found)
-
-    schema = StructType([*spark_fields(), StructField("id", LongType())])
-    seen = rows.where("id is not null").select("row", F.col("id").cast("long").alias("id"), "text")
-    seen = stored(seen.mapInArrow(suspects, schema), "windows")
-    key = ["low", "high"]
-    first = seen.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    first = stored(first.select(*key, "first"), "first-windows")
-    return seen.join(first, key).where("id > first").select("row", "place")
-
-
-def window_rows(found: list[tuple]) -> pa.RecordBatch:
-    lengths = [len(places) for _, _, _, places, _ in found]
-    columns = [
-        np.concatenate([low for low, *_ in found]),
-        np.concatenate([high for _, high, *_ in found]),
-        np.repeat([row.as_py() for _, _, row, _, _ in found], lengths),
-        np.concatenate([places for _, _, _, places, _ in found]).astype(np.int32),
-        np.repeat([doc.as_py() for *_, doc in found], lengths),
-    ]
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [*WINDOWS.names, "id"])
-
-
-def spark_fields() -> list[StructField]:
-    from pyspark.sql.pandas.types import from_arrow_schema
-
-    return from_arrow_schema(WINDOWS).fields
+                begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+                lengths = np.diff(np.append(begins, len(anchor)))
+                hit = np.logical_and.reduce([repeated[i, cells(anchor[begins], i, width_bits)] for i in range(ROWS)])
+                begins, lengths = begins[hit], lengths[hit]
+                if not len(begins):
+                    continue
+                # Periodic texts have long runs; cut them so that two windows cover each part.
+                parts = -(-lengths // window)
+                nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                begins = np.repeat(begins, parts) + window * nth
+                lengths = np.minimum(np.repeat(lengths, parts) - window * nth, window)
+                low, high = window_hashes(values, window)
+                ends, size = begins + lengths - 1, lengths.astype(np.uint64)
+                low = scrambled(low[begins] * np.uint64(FACTOR) + low[ends] * np.uint64(SECOND_FACTOR) + size)
+                high = scrambled(high[begins] * np.uint64(SECOND_FACTOR) + high[ends] * np.uint64(FACTOR) + size)
+                found = (anchor[begins].view(np.int64), low.view(np.int64), high.view(np.int64))
+                yield row.as_py(), check.as_py(), doc.as_py(), begins, lengths, *found
+
+    return rows.mapInArrow(lambda batches: as_batches(find(batches), PASSAGES), ddl(PASSAGES))
+
+
+def single_windows(rows: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """Every window of the given ``runs``, with its hashes; only texts that have any are moved."""
+    key = ["row", "check"]
+    runs = stored(runs.groupBy(*key).agg(F.collect_list(F.struct("place", "count")).alias("runs")), "runs-by-text")
+    texts = with_membership(rows, F.col("row"), runs.select("row"), "wanted").where("wanted").join(runs, key)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row, check, doc, text, runs in zip(*batch.columns, strict=True):
+                low, high = window_hashes(word_hashes(text.as_py().encode("utf-8", "replace").split()), window)
+                runs = runs.values
+                begins, lengths = runs.field("place").to_numpy(), runs.field("count").to_numpy()
+                places = np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+                yield row.as_py(), check.as_py(), doc.as_py(), places, 1, low[places].view(np.int64), high[places].view(np.int64)
+
+    texts = texts.select(*key, "id", "text", "runs")
+    return texts.mapInArrow(lambda batches: as_batches(find(batches), WINDOWS), ddl(WINDOWS))
+
+
+def repeated_windows(rows: DataFrame, window: int, width_bits: int) -> DataFrame:
+    """Runs of windows (``row``, ``check``, ``place``, ``count``) that also start in a document with a smaller id."""
+    rows = rows.where("id is not null").select("row", "check", F.col("id").cast("long").alias("id"), "text")
+    words = ["low", "high"]
+    found = stored(suspected_passages(rows, window, width_bits), "passages")
+    passages = found.groupBy(*words).agg(
+        F.first("anchor").alias("anchor"), F.min("id").alias("first"), F.max("id").alias("last")
+    )
+    passages = stored(passages, "distinct-passages")
+    # An anchor in different passages: some of their windows may still be equal.
+    anchor = passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    mixed = with_membership(passages, F.col("anchor"), anchor.where("n > 1 and first < last").select("anchor"), "mixed")
+    wanted = mixed.where("mixed or first < last").select(*words, "first", "mixed")
+    found = stored(found.join(wanted, words), "shared-passages")
+    # A passage's first document is the first to have any of its windows, or has them from another passage.
+    windows = stored(single_windows(rows, found.where("mixed and id = first"), window), "windows")
+    first = windows.groupBy(*words).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    hits = windows.join(first.drop("last"), words).unionByName(found.select(*windows.columns, "first"))
+    return hits.where("id > first").select("row", "check", "place", "count")
 
 
 def drop_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = WINDOW,
+    width_bits: int = WIDTH_BITS,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """``docs`` with every word removed that lies in a passage an earlier document has.
 
     A passage is ``window`` consecutive words; earlier means a smaller integer id.  All
     passages are judged on the texts as given.  A merged count-min sketch of fixed size first
     overestimates how many documents share a window, and only windows estimated repeated are
-    grouped exactly (by 96-bit hashes).  None is lost, and the others are never shuffled.
+    grouped exactly (by 128-bit hashes).  None is lost, and the others are never shuffled.
+    ``width_bits`` sets the sketch's width; it changes no result.
 
     Returns all columns of ``docs`` with ``text_col`` as the kept words joined by one space,
     plus ``n_words`` and ``n_removed``; columns of those names are replaced.  Null texts have
-    no words and become empty.  Texts without an id lose nothing and take nothing away, and
+    no words and become empty.  With ``keep_layout`` texts that lose nothing stay as they are, white
+    space and nulls included.  Texts without an id lose nothing and take nothing away, and
     rows with the same id take nothing from each other.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    identity = F.xxhash64(F.col(id_col), text)
-    rows = docs.select(identity.alias("row"), F.col(id_col).alias("id"), text.alias("text"))
-    hits = repeated_windows(rows, window).distinct().groupBy("row").agg(F.collect_list("place").alias("places"))
-    hits = stored(hits, "repeated-places").toDF("_row", "_places")
-    whole = docs.select(*columns).withColumn("_row", identity)
-    split = with_membership(whole, F.col("_row"), hits.select("_row"), "_suspect")
-    none = F.lit(None).cast("array<int>")
-    affected = split.where("_suspect").join(hits, "_row", "left").select(*columns, "_places")
-    others = split.where("not _suspect").select(*columns).withColumn("_places", none)
+    identity = {"row": F.xxhash64(F.col(id_col), text), "check": F.xxhash64(text, F.col(id_col))}
+    rows = docs.select(*[value.alias(name) for name, value in identity.items()], F.col(id_col).alias("id"), text.alias("text"))
+    hits = repeated_windows(rows, window, width_bits).groupBy(*identity)
+    row, check, places, suspect = unused_names(docs, 4)
+    hits = stored(hits.agg(F.collect_list(F.struct("place", "count")).alias("places")), "repeated-places").toDF(row, check, places)
+    whole = docs.select(*columns).withColumn(row, identity["row"]).withColumn(check, identity["check"])
+    split = with_membership(whole, F.col(row), hits.select(row), suspect)
+    affected = split.where(suspect).join(hits, [row, check], "left").select(*columns, places)
+    others = split.where(f"not {suspect}").select(*columns).withColumn(places, F.lit(None).cast(hits.schema[places].dataType))
     place = columns.index(text_col)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +243,13 @@ def drop_repeated_passages(
                 gone = 0
                 if places.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    starts = np.array(places.values)
+                    starts, counts = (places.values.field(name).to_numpy() for name in ("place", "count"))
                     np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + window, -1)
+                    np.add.at(edges, starts + counts + window - 1, -1)
                     kept = np.cumsum(edges)[:-1] == 0
                     gone = len(words) - int(kept.sum())
                     words = [words[i] for i in np.flatnonzero(kept)]
-                texts.append(b" ".join(words).decode("utf-8"))
+                texts.append(text.as_py() if keep_layout and not gone else b" ".join(words).decode("utf-8"))
                 totals.append(len(words) + gone)
                 removed.append(gone)
             own = list(batch.columns[: len(columns)])
