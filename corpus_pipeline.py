@@ -7,6 +7,7 @@ returns the pieces of the packed sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.llm.common import stored
 from tripflow.llm.exact_dedup import drop_exact_duplicates
@@ -33,8 +34,16 @@ def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, tables_d
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones have; ``n_chars`` is left as it came."""
-    return drop_repeated_passages(docs).select(*docs.columns)
+    """Documents without the passages that earlier ones have.
+
+    Those that lose nothing stay as they are, and those that lose every word go.  ``n_chars``
+    follows the text.
+    """
+    left = drop_repeated_passages(docs, keep_layout=True).where("n_removed = 0 or n_removed < n_words")
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
+    return left.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
