@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
-from tripflow.queries import conformance, loading, profiles, reports, summaries
+from tripflow.queries import conformance, deliveries, loading, profiles, reports, summaries
 
 CASES = {
     "conform_trips": (conformance.conform_trips, conformance.CONFORM_TRIPS_SQL),
@@ -46,6 +46,8 @@ CASES = {
     "payment_ranks_daily": (summaries.payment_ranks_daily, summaries.PAYMENT_RANKS_DAILY_SQL),
     "top_payment_type_daily": (summaries.top_payment_type_daily, summaries.TOP_PAYMENT_TYPE_DAILY_SQL),
     "top_payment_type_monthly": (summaries.top_payment_type_monthly, summaries.TOP_PAYMENT_TYPE_MONTHLY_SQL),
+    "merge_late_trips": (deliveries.merge_late, deliveries.MERGE_LATE_SQL),
+    "parallel_catch_up": (deliveries.parallel_catch_up, deliveries.PARALLEL_CATCH_UP_SQL),
     "zone_pair_travel_times": (reports.zone_pair_travel_times, reports.ZONE_PAIR_TRAVEL_TIMES_SQL),
     "zone_hourly_balance": (reports.zone_hourly_balance, reports.ZONE_HOURLY_BALANCE_SQL),
     "tied_payment_days": (summaries.tied_payment_days, summaries.TIED_PAYMENT_DAYS_SQL),

@@ -15,6 +15,7 @@ from tripflow.plans.guard import window_row_counts
 from tripflow.queries import loading, summaries
 from tripflow.session import new_work_dir
 from tripflow.sinks import FactTable, SummaryStore
+from tripflow.sinks.journal import Journal
 from tripflow.streaming import announce, load_new_deliveries
 
 FIRST, LAST = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
@@ -29,7 +30,7 @@ def contents(fact, store):
     return [sorted(map(str, frame.collect())) for frame in (fact.read(), store.daily(), store.monthly())]
 
 
-@pytest.mark.parametrize("place", ["stage_rows", "deduplicate", "append", "refresh_summaries"])
+@pytest.mark.parametrize("place", ["stage_rows", "deduplicate", "commit", "refresh_summaries"])
 @pytest.mark.parametrize("whole_range", [True, False])
 def test_a_stopped_load_is_repeated_whole(spark, monkeypatch, place, whole_range):
     rows = conform_trips(edge_source(spark))
@@ -44,16 +45,10 @@ def test_a_stopped_load_is_repeated_whole(spark, monkeypatch, place, whole_range
     run(*expected)
     fact, store = tables(spark)
     with monkeypatch.context() as patch:
-        append = FactTable.append
-
-        def half(self, some):
-            append(self, some.limit(1))
-            raise RuntimeError("stopped")
-
         def stopped(*_args, **_options):
             raise RuntimeError("stopped")
 
-        patch.setattr(*((FactTable, "append", half) if place == "append" else (load, place, stopped)))
+        patch.setattr(*((Journal, "commit", stopped) if place == "commit" else (load, place, stopped)))
         if not (whole_range and place == "stage_rows"):
             with pytest.raises(RuntimeError, match="stopped"):
                 run(fact, store)

@@ -29,7 +29,7 @@ from tripflow.functions.columns import (
     trip_micros,
     trip_minutes,
 )
-from tripflow.schema import DROPOFF, PICKUP, SUMMARY_COLUMNS
+from tripflow.schema import DROPOFF, LOAD_DATE, PICKUP, SUMMARY_COLUMNS
 
 DAILY = "daily"
 MONTHLY = "monthly"
@@ -156,21 +156,29 @@ def summarize(fact: DataFrame, grain: str) -> DataFrame:
     return summarize_partials(payment_partials(fact, grain))
 
 
-def summarize_both(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The daily and the monthly summary from one pass over the fact rows.
+def trip_sums(fact: DataFrame) -> DataFrame:
+    """Additive partials per load date, pickup day, file month and payment type: a few rows per day."""
+    keys = [period_key(DAILY).alias("day"), period_key(MONTHLY).alias("month"), "payment_type"]
+    return fact.groupBy(LOAD_DATE, *keys).agg(*[aggregate.alias(name) for name, aggregate in _partials().items()])
 
-    The pass leaves a few rows per day, which are kept and regrouped for each summary.
-    """
-    keys = {DAILY: period_key(DAILY).alias("day"), MONTHLY: period_key(MONTHLY).alias("month")}
-    sums = [aggregate.alias(name) for name, aggregate in _partials().items()]
-    kept = fact.groupBy(*keys.values(), "payment_type").agg(*sums).checkpoint()
+
+def summarize_sums(sums: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily and the monthly summary from ``trip_sums``."""
 
     def regrouped(column: str) -> DataFrame:
-        return kept.groupBy(F.col(column).alias("date"), "payment_type").agg(*[F.sum(c).alias(c) for c in _SUMMABLE])
+        return sums.groupBy(F.col(column).alias("date"), "payment_type").agg(*[F.sum(c).alias(c) for c in _SUMMABLE])
 
     return summarize_partials(regrouped("day")), summarize_partials(regrouped("month"))
 
 
+def summarize_both(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily and the monthly summary from one pass over the fact rows.
+
+    The pass leaves a few rows per day, which are kept and regrouped for each summary.
+    """
+    return summarize_sums(trip_sums(fact).checkpoint())
+
+
 def daily(fact: DataFrame) -> DataFrame:
     """Daily summary by pickup calendar date, sorted by date."""
     return sort_summary(summarize(fact, DAILY))

@@ -7,14 +7,15 @@ Windows are disjoint and pickup is one of the compared columns, so one
 ``distinct`` over many windows gives the same rows as one per window, and the
 result equals running ``load_window`` day by day in any order.
 
-The source is read once.  Before a load writes, the fact table's journal notes its
-windows; they are struck off after the summaries are refreshed.  A load that is
-stopped anywhere in between is undone and repeated by the next one.
+The source is read once.  A load's rows count from the moment the fact table's journal has
+them, all at once.  A load that is stopped before that changes nothing.  Loads may run at the
+same time: of two that find a window empty one counts there, and the other reports it as skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.conform import conform_trips
 from tripflow.operators.dedup import deduplicate
-from tripflow.operators.rollups import summarize_both
+from tripflow.operators.rollups import summarize_sums
 from tripflow.operators.windows import DateLike, as_date, months_of, route_rows, run_dates
 from tripflow.plans.guard import loaded_run_dates
-from tripflow.schema import LOAD_DATE
+from tripflow.schema import LOAD_DATE, STORED_FACT_COLUMNS
 from tripflow.sinks.fact import FactTable
 from tripflow.sinks.summary import SummaryStore
 from tripflow.sources.trips import read_month_files, require_months
@@ -77,15 +78,13 @@ def _month_chunks(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]
 
 
 def refresh_summaries(fact: FactTable, summaries: SummaryStore) -> None:
-    """Rebuild both summaries from one scan of the fact table and commit them together."""
-    daily, monthly = summarize_both(fact.read())
-    summaries.replace(daily=daily, monthly=monthly)
+    """Rebuild both summaries from the stored sums of all loads and commit them together.
 
-
-def file_months(run_date: dt.date, adjacent_files: bool) -> list[str]:
-    """Months of the files that may hold rows of a run date's window."""
-    last = run_date + dt.timedelta(days=1) if adjacent_files else run_date
-    return sorted({run_date.strftime("%Y-%m"), last.strftime("%Y-%m")})
+    Of refreshes that run at the same time the one that has seen the table last stays.
+    """
+    version = time.time_ns()
+    daily, monthly = summarize_sums(fact.sums())
+    summaries.replace(daily=daily, monthly=monthly, version=version)
 
 
 def backfill(
@@ -110,34 +109,21 @@ def backfill(
     first, last = as_date(first), as_date(last)
     if required is not None:
         require_months(required, months_of(first, last))
-    fact.ensure()
-    if summaries is not None:
-        summaries.ensure()
-    open_loads = fact.discard_unfinished()
-    loaded = loaded_run_dates(fact.read_run_dates(first, last), first, last)
+    seen = fact.state()
+    loaded = loaded_run_dates(fact.read_run_dates(first, last, seen), first, last)
     report = LoadReport(skipped=sorted(loaded))
-    rows = plan_appends(conformed, first, last, loaded, adjacent_files=adjacent_files)
-    chunks = [(first, last)]
-    if after_commit is not None:
-        chunks = _month_chunks(first, last)
-        staged = f"{fact.path}_staging/{uuid.uuid4().hex}"
-        rows.write.partitionBy(LOAD_DATE).parquet(staged)
-        rows = fact.spark.read.schema(rows.schema).parquet(staged)
-    for chunk_first, chunk_last in chunks:
-        todo = [d for d in run_dates(chunk_first, chunk_last) if d not in loaded]
-        if todo:
-            load_id = fact.journal.begin([(d, month) for d in todo for month in file_months(d, adjacent_files)])
-            fact.append(rows.where(F.col(LOAD_DATE).between(F.lit(chunk_first), F.lit(chunk_last))))
-            report.loaded += todo
-            if after_commit is None:
-                open_loads.add(load_id)
-            else:
-                fact.journal.finish({load_id})
-        if after_commit is not None and after_commit(chunk_first, chunk_last) is False:
+    load, written = fact.write(plan_appends(conformed, first, last, loaded, adjacent_files=adjacent_files))
+    for chunk in [(first, last)] if after_commit is None else _month_chunks(first, last):
+        todo = [d for d in run_dates(*chunk) if d not in loaded]
+        windows = {d.isoformat(): True for d in todo if d.isoformat() in written}
+        counted = fact.journal.commit(load, windows, seen, replaces=False)
+        for d in todo:
+            lost = d.isoformat() in windows and d.isoformat() not in counted
+            (report.skipped if lost else report.loaded).append(d)
+        if after_commit is not None and after_commit(*chunk) is False:
             return report
     if summaries is not None:
         refresh_summaries(fact, summaries)
-    fact.journal.finish(open_loads)
     return report
 
 
@@ -161,24 +147,18 @@ def load_window(
     d = as_date(run_date)
     if required is not None:
         require_months(required, months_of(d, d))
-    fact.ensure()
-    if summaries is not None:
-        summaries.ensure()
-    open_loads = fact.discard_unfinished()
     staged = route_rows(conformed, d, d)
     stage_name = None
     if staging:
         stage_name = stage_rows(spark, staged, staging, shared_location=fact.path + "_staging")
         staged = spark.table(stage_name)
     try:
-        skip = d in loaded_run_dates(fact.read_run_dates(d, d), d, d)
+        seen = fact.state()
+        skip = d in loaded_run_dates(fact.read_run_dates(d, d, seen), d, d)
         if not skip:
-            open_loads.add(fact.journal.begin([(d, month) for month in file_months(d, False)]))
-            fact.append(deduplicate(staged))
-        if open_loads:
-            if summaries is not None:
-                refresh_summaries(fact, summaries)
-            fact.journal.finish(open_loads)
+            skip = bool(fact.append(deduplicate(staged), seen))
+        if summaries is not None:
+            refresh_summaries(fact, summaries)
         return LoadReport(skipped=[d]) if skip else LoadReport(loaded=[d])
     finally:
         if stage_name is not None:
@@ -206,18 +186,72 @@ def repair_window(
     summaries: SummaryStore | None = None,
     required: DataFrame | None = None,
 ) -> None:
-    """Replace one window's partition with its freshly staged, distinct rows.
+    """Replace one window's rows with its freshly staged, distinct ones.
 
-    Every other partition keeps its files.  If the source has no row for the window, its
-    partition becomes empty; if the month is missing from ``required``, nothing changes.
+    The earlier rows stay until the new ones are complete.  If the source has no row for the
+    window, it becomes empty; if the month is missing from ``required``, nothing changes.
     """
     d = as_date(run_date)
     if required is not None:
         require_months(required, months_of(d, d))
-    fact.ensure()
-    load_id = fact.journal.begin([(d, month) for month in file_months(d, False)])
     fact.replace_window(d, deduplicate(route_rows(conformed, d, d)))
     if summaries is not None:
-        summaries.ensure()
         refresh_summaries(fact, summaries)
-    fact.journal.finish({load_id})
+
+
+def merge_late_trips(
+    fact: FactTable,
+    late: DataFrame,
+    earlier: DataFrame,
+    first: DateLike,
+    last: DateLike,
+    *,
+    summaries: SummaryStore | None = None,
+) -> int:
+    """Add the trips in ``late`` that windows already loaded lack; returns how many windows got some.
+
+    ``late`` and ``earlier`` are conformed rows of the deliveries to merge and of those that the
+    windows were loaded from.  A row counts as known if it equals one of ``earlier`` or of the fact
+    table in all columns, NULL equal to NULL.  Only windows with late rows are read again,
+    and merging the same rows again adds nothing.
+    """
+    first, last = as_date(first), as_date(last)
+    staged = deduplicate(route_rows(late, first, last))
+    known = route_rows(earlier, first, last).select(*STORED_FACT_COLUMNS)
+    # One value per run date in the range.
+    open_windows = {row[0] for row in route_rows(late, first, last).select(LOAD_DATE).distinct().collect()}
+    merged = set(open_windows)
+    while open_windows:
+        seen = fact.state()
+        chosen = F.col(LOAD_DATE).isin(sorted(open_windows))
+        held = known.where(chosen).unionByName(fact.read(seen).where(chosen))
+        lost = fact.append(staged.where(chosen).select(*STORED_FACT_COLUMNS).subtract(held), seen)
+        # Another load has changed these meanwhile: compare them anew.
+        open_windows = {dt.date.fromisoformat(window) for window in lost}
+    if summaries is not None and merged:
+        refresh_summaries(fact, summaries)
+    return len(merged)
+
+
+def backfill_month_files(
+    fact: FactTable, base: str, first: DateLike, last: DateLike, *, summaries: SummaryStore | None = None
+) -> LoadReport:
+    """``backfill`` from a folder of monthly files, opening only those of months with an unloaded window.
+
+    A missing file or column raises before anything is written.
+    """
+    first, last = as_date(first), as_date(last)
+    loaded = loaded_run_dates(fact.read_run_dates(first, last), first, last)
+    months = sorted({d.strftime("%Y-%m") for d in run_dates(first, last) if d not in loaded})
+    if not months:
+        return LoadReport(skipped=sorted(loaded))
+    return backfill(fact, conform_month_files(fact.spark, base, months), first, last, summaries=summaries)
+
+
+def run_day_from_month_file(
+    fact: FactTable, base: str, run_date: DateLike, *, summaries: SummaryStore | None = None
+) -> LoadReport:
+    """The daily run, reading only the file of the run date's month; it fails first if that is missing."""
+    d = as_date(run_date)
+    rows = conform_month_files(fact.spark, base, months_of(d, d))
+    return load_window(fact.spark, fact, rows, d, summaries=summaries)

@@ -1,88 +1,97 @@
-"""The trip fact table: Parquet files partitioned by ``load_date``.
+"""The trip fact table: Parquet files partitioned by load and ``load_date``.
 
-Every row the loader writes sits in the partition of the run date whose
-window contains its pickup, so a window's rows can be found by partition
-pruning and a window can be replaced by overwriting one partition.  A load that
-is stopped may leave part of a window; the table's journal names such windows,
-and the next load discards them first.
+Every row sits in the partition of the run date whose window contains its pickup, so a window's
+rows are found by partition pruning.  Each load has a folder of its own; the table's journal
+says which of them count.  Beside its rows every load keeps their sums per day, file month and
+payment type, from which the summaries are rebuilt without reading the trips again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.columns import run_date_of
+from tripflow.operators.rollups import trip_sums
 from tripflow.schema import LOAD_DATE, PICKUP, STORED_FACT_COLUMNS, STORED_FACT_SCHEMA
-from tripflow.sinks.journal import Journal
+from tripflow.sinks.journal import Journal, State, windows_in
 
 
 class FactTable:
-    """A fact table at ``path``; reads always list the files afresh."""
+    """A fact table at ``path``; it exists as soon as a load has written to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.journal = Journal(spark, f"{path}_journal")
+        self.journal = Journal(spark, f"{path}/journal")
 
     def ensure(self) -> FactTable:
-        """Create the table if absent (an empty append creates the folder)."""
-        self.spark.createDataFrame([], STORED_FACT_SCHEMA).write.mode("append").partitionBy(
-            LOAD_DATE
-        ).parquet(self.path)
-        self.journal.ensure()
+        """Ready for loads: a table without any reads as empty, so nothing is written."""
         return self
 
-    def read_run_dates(self, first: dt.date, last: dt.date) -> DataFrame:
-        """Rows of the run dates in a range; other partitions are not opened."""
-        return self.read().where(F.col(LOAD_DATE).between(F.lit(first), F.lit(last)))
-
-    def read(self) -> DataFrame:
-        """The table as it stands now, 20 fact columns then ``load_date``."""
-        return self.spark.read.schema(STORED_FACT_SCHEMA).parquet(self.path)
+    def state(self) -> State:
+        """Which loads count now.  Reads of one state always give the same rows."""
+        return self.journal.state()
 
-    @staticmethod
-    def _layout(rows: DataFrame) -> DataFrame:
-        """Select by name, ``load_date`` last, and cluster rows by window so
-        that each task writes few, large files.
+    def read(self, state: State | None = None) -> DataFrame:
+        """The table as it stands now (or stood in ``state``), 20 fact columns then ``load_date``."""
+        return self._counted("rows", STORED_FACT_SCHEMA, state).select(*STORED_FACT_COLUMNS)
 
-        The ``rebalance`` hint hash-clusters by ``load_date`` and lets adaptive
-        execution merge small windows and split a very busy window into
-        several tasks of the advisory size, so one hot day never lands in a
-        single task and no sampling pass is needed.
+    def read_run_dates(self, first: dt.date, last: dt.date, state: State | None = None) -> DataFrame:
+        """Rows of the run dates in a range; other partitions are not opened."""
+        return self.read(state).where(F.col(LOAD_DATE).between(F.lit(first), F.lit(last)))
+
+    def sums(self, state: State | None = None) -> DataFrame:
+        """Sums of all trips per load date, day, file month and payment type."""
+        schema = trip_sums(self.spark.createDataFrame([], STORED_FACT_SCHEMA)).schema
+        return self._counted("sums", schema, state)
+
+    def _counted(self, part: str, schema: T.StructType, state: State | None) -> DataFrame:
+        state = state or self.state()
+        if not any(state.loads.values()):
+            return self.spark.createDataFrame([], schema)
+        fields = T.StructType([*schema.fields, T.StructField("load", T.StringType())])
+        return self.spark.read.schema(fields).parquet(f"{self.path}/{part}").where(state.counts())
+
+    def write(self, rows: DataFrame) -> tuple[str, set[str]]:
+        """Write rows, matched to columns by name, as a load that doesn't count yet.
+
+        Returns its id and the windows that have rows.  The ``rebalance`` hint gathers the rows of
+        a window; adaptive execution merges small windows and splits a very busy one into
+        several tasks.
         """
+        load = uuid.uuid4().hex
         window = F.coalesce(run_date_of(PICKUP), F.col(LOAD_DATE))
-        return rows.select(*STORED_FACT_COLUMNS).withColumn(LOAD_DATE, window).hint("rebalance", LOAD_DATE)
-
-    def append(self, rows: DataFrame) -> None:
-        """Append rows, matched to columns by name."""
-        self._layout(rows).write.mode("append").partitionBy(LOAD_DATE).parquet(self.path)
+        laid = rows.select(*STORED_FACT_COLUMNS).withColumn(LOAD_DATE, window).hint("rebalance", LOAD_DATE)
+        folder = f"{self.path}/rows/load={load}"
+        laid.write.partitionBy(LOAD_DATE).parquet(folder)
+        written = self.spark.read.schema(STORED_FACT_SCHEMA).parquet(folder)
+        windows = windows_in(written.inputFiles())
+        if windows:
+            trip_sums(written).coalesce(1).write.parquet(f"{self.path}/sums/load={load}")
+        return load, windows
+
+    def append(self, rows: DataFrame, seen: State | None = None) -> set[str]:
+        """Append rows; returns the windows in which another load came first, so that they don't count.
+
+        ``seen`` is the state from which the rows were chosen.
+        """
+        seen = seen or self.state()
+        load, windows = self.write(rows)
+        return windows - self.journal.commit(load, dict.fromkeys(windows, True), seen, replaces=False)
 
     def replace_window(self, run_date: dt.date, rows: DataFrame) -> None:
-        """Overwrite the partition of ``run_date``, also when ``rows`` is empty."""
-        folder = f"{self.path}/{LOAD_DATE}={run_date.isoformat()}"
-        rows.select(*STORED_FACT_COLUMNS).drop(LOAD_DATE).write.mode("overwrite").parquet(folder)
-
-    def discard_unfinished(self) -> set[str]:
-        """Remove what stopped loads have written; returns their ids.
-
-        Rows of the same window that came from another month's file stay.  The loads remain
-        in the journal until the caller has refreshed the summaries.
-        """
-        found = self.journal.unfinished()
-        months: dict[dt.date, set[str]] = {}
-        for run_date, month in (key for keys in found.values() for key in keys):
-            months.setdefault(run_date, set()).add(month)
-        for run_date, stopped in sorted(months.items()):
-            others = self.read_run_dates(run_date, run_date).where(~F.col("trip_period").isin(sorted(stopped)))
-            self.replace_window(run_date, others.checkpoint())
-        return set(found)
+        """Let ``rows`` take the place of all rows of ``run_date``, also if there are none."""
+        load, windows = self.write(rows)
+        window = run_date.isoformat()
+        while not self.journal.commit(load, {window: window in windows}, self.state(), replaces=True):
+            pass
 
     def seed(self, rows: DataFrame) -> FactTable:
-        """Start the table from existing fact rows (for example, an earlier
-        system's table), keeping their ``load_date``."""
-        self.ensure()
+        """Start the table from existing fact rows (for example, an earlier system's table)."""
         self.append(rows)
         return self

@@ -6,13 +6,14 @@ folder.  The stream reads these records, so a delivery is always taken whole, ho
 files it has and however old they are.  The query's checkpoint notes which records are done.
 
 Every batch applies the guarded load: a delivery adds rows to the windows that the fact
-table lacks, and its other rows are ignored.  What a stopped batch has written is undone at
-the next start and the batch is repeated; one repeated after its end finds its windows loaded.
+table lacks, and its other rows are ignored.  What a stopped batch has written doesn't count, and
+the batch is repeated; one repeated after its end finds its windows loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from functools import reduce
 from itertools import groupby
 
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.columns import calendar_date, run_date_of
+from tripflow.errors import LoadError
+from tripflow.functions.columns import run_date_of
 from tripflow.operators.conform import conform_trips
 from tripflow.operators.dedup import deduplicate
-from tripflow.operators.rollups import DAILY, MONTHLY, summarize
 from tripflow.operators.windows import DateLike, as_date, route_rows
 from tripflow.plans.load import refresh_summaries
 from tripflow.schema import DELIVERED_AT, FILE_MONTH, LOAD_DATE, PICKUP
@@ -40,15 +41,25 @@ def announce(spark: SparkSession, arrivals: str, deliveries: list[tuple[str, str
     spark.createDataFrame(deliveries, ARRIVAL_SCHEMA).coalesce(1).write.mode("append").json(arrivals)
 
 
+def month_of_path(path: str) -> str:
+    """The month in a path like ``.../data/2021-03/...``."""
+    found = re.search(r"/data/(\d{4}-\d{2})(/|$)", path)
+    if not found:
+        raise LoadError(f"no month in the path {path}")
+    return found[1]
+
+
 def read_delivery(spark: SparkSession, delivery: Row, *, round_fares: bool = True) -> DataFrame:
     """Conformed rows of one delivery, whole.
 
-    Month and delivery time come from the arrival record where the files don't hold them.
+    Where the files don't hold month and delivery time, these come from the arrival record, and a
+    month that it leaves out from the folder: ``.../data/2021-03/...``.
     """
     raw = spark.read.parquet(delivery.path)
-    for column in (FILE_MONTH, DELIVERED_AT):
+    given = {FILE_MONTH: delivery[FILE_MONTH] or month_of_path(delivery.path), DELIVERED_AT: delivery[DELIVERED_AT]}
+    for column, value in given.items():
         if column not in raw.columns:
-            raw = raw.withColumn(column, F.lit(delivery[column]))
+            raw = raw.withColumn(column, F.lit(value))
     return conform_trips(raw, round_fares=round_fares, source=delivery.layout)
 
 
@@ -68,43 +79,21 @@ def apply_delivery(
     """
     spark = rows.sparkSession
     staged = route_rows(rows, first, last, adjacent_files=adjacent_files)
-    offered = staged.select(LOAD_DATE, "trip_period", calendar_date(PICKUP).alias("day")).distinct().collect()
+    offered = staged.select(LOAD_DATE, "trip_period").distinct().collect()
+    seen = fact.state()
     key = [LOAD_DATE, "trip_period"] if adjacent_files else [LOAD_DATE]
     dates = sorted({row[LOAD_DATE] for row in offered})
     if dates:
-        held = fact.read_run_dates(dates[0], dates[-1]).select(run_date_of(PICKUP).alias(LOAD_DATE), "trip_period")
+        held = fact.read_run_dates(dates[0], dates[-1], seen).select(run_date_of(PICKUP).alias(LOAD_DATE), "trip_period")
         loaded = {tuple(row) for row in held.select(*key).distinct().collect()}
         offered = [row for row in offered if tuple(row[column] for column in key) not in loaded]
     if not offered:
         return
     open_keys = sorted({(row[LOAD_DATE], row["trip_period"]) for row in offered})
-    load_id = fact.journal.begin(open_keys)
     wanted = F.broadcast(spark.createDataFrame(open_keys, f"{LOAD_DATE} date, trip_period string"))
-    fact.append(deduplicate(staged.join(wanted, [LOAD_DATE, "trip_period"], "left_semi")))
+    fact.append(deduplicate(staged.join(wanted, [LOAD_DATE, "trip_period"], "left_semi")), seen)
     if summaries is not None:
-        update_summaries(summaries, fact, offered)
-    fact.journal.finish({load_id})
-
-
-def update_summaries(store: SummaryStore, fact: FactTable, touched: list[Row]) -> None:
-    """Recompute the summary rows of the touched days and file months, in one commit.
-
-    A day's trips lie in the partitions of that day and the day before, as windows run from
-    23:00 to 23:00; a file month's in those of the month and the day before it.
-    """
-    days = sorted({row.day for row in touched})
-    of_days = fact.read_run_dates(days[0] - dt.timedelta(days=1), days[-1]).where(calendar_date(PICKUP).isin(days))
-    months = sorted({row.trip_period for row in touched})
-    start = dt.date.fromisoformat(f"{months[0]}-01") - dt.timedelta(days=1)
-    end = dt.date.fromisoformat(f"{months[-1]}-01") + dt.timedelta(days=31)
-    of_months = fact.read_run_dates(start, end).where(F.col("trip_period").isin(months))
-    periods = fact.spark.createDataFrame
-    store.merge_all(
-        {
-            DAILY: (summarize(of_days, DAILY), periods([(day,) for day in days], "date date")),
-            MONTHLY: (summarize(of_months, MONTHLY), periods([(month,) for month in months], "date string")),
-        }
-    )
+        refresh_summaries(fact, summaries)
 
 
 def load_new_deliveries(
@@ -124,14 +113,9 @@ def load_new_deliveries(
     ``checkpoint`` resumes after the last finished batch.
     """
     first, last = as_date(first), as_date(last)
-    fact.ensure()
     if summaries is not None:
-        summaries.ensure()
-    stopped = fact.discard_unfinished()
-    if stopped:
-        if summaries is not None:
-            refresh_summaries(fact, summaries)
-        fact.journal.finish(stopped)
+        # The last run may have stopped between its rows and the summaries.
+        refresh_summaries(fact, summaries)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         # One small record per delivery.
