@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import stored
+from tripflow.llm.common import in_parts, stored
 
 WINDOW = 2048
 GROUPS = 128
@@ -109,7 +109,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_token: int, window:
         tokenizer = WordTokenizer(os.path.expandvars(tokenizer_file))
         end = np.array([end_token], "<u4").tobytes()
         seen = [0] * (window + 1)
-        for batch in batches:
+        for batch in in_parts(batches):
             keys, columns, size = [], [[] for _ in PIECES], 0
             for row, (text, task) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
                 ids = tokenizer.encode(text.as_py()) + end

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.common import in_parts
+
 WINDOW = 2048
 # Windows balanced together; also the unit in which a task streams its documents.
 WINDOWS_PER_GROUP = 64
@@ -35,12 +37,12 @@ class ByteTokenizer:
 
     A lone space or line feed between two other characters always starts a new token.  So
     a text is encoded word by word, and the ids of words seen before are looked up.  About
-    ``limit`` words are remembered, some 60 MB.
+    ``limit`` words are remembered, some 40 MB.
     """
 
-    limit = 300_000
+    limit = 200_000
     # Texts are taken in parts of about this many characters.
-    part = 1 << 22
+    part = 1 << 20
 
     def __init__(self, ranks_file: str):
         import tiktoken
@@ -234,7 +236,7 @@ def pack_documents(
             arrays += [pa.array(c, f.type) for c, f in zip(columns[1:], PACKED, strict=True)]
             return pa.RecordBatch.from_arrays(arrays, ["id", *PACKED.names]), next_id
 
-        for batch in batches:
+        for batch in in_parts(batches):
             docs, texts, parts = (column.to_pylist() for column in batch.columns)
             if next_id is None:
                 next_id = parts[0] << 40

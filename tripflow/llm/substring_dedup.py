@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripflow.llm.common import stored, unused_names, with_membership
+from tripflow.llm.common import in_parts, stored, unused_names, with_membership
 from tripflow.llm.words import (
     FACTOR,
     SECOND_FACTOR,
@@ -111,7 +111,7 @@ def as_batches(found: Iterator[tuple], columns: dict[str, type]) -> Iterator[pa.
         length = max(map(np.size, values))
         parts.append([value if np.ndim(value) else np.full(length, value) for value in values])
         size += length
-        if size > 200_000:
+        if size > 50_000:
             yield batch()
             parts, size = [], 0
     if parts:
@@ -236,7 +236,7 @@ def drop_repeated_passages(
     place = columns.index(text_col)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts, totals, removed = [], [], []
             for text, places in zip(batch.column(place), batch.column(len(columns)), strict=True):
                 words = (text.as_py() or "").encode("utf-8", "replace").split()
