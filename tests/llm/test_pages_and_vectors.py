@@ -40,6 +40,20 @@ def test_headings_before_the_article_belong_to_it():
     assert parse(html).text().split("\n\n") == ["Title", "Subtitle", story.strip()]
 
 
+def test_templates_go_by_recurrence_and_quoted_boxes_stay(spark):
+    # Nothing but recurrence tells menu and slogan: no known class, tag or place.
+    links = "".join("<li><a href='/{0}'>topic {0}</a></li>".format(i) for i in range(3))
+    page = "<div class='x1'><ul>{}</ul></div><div>our slogan</div><div>{}story {}</div>"
+    rows = []
+    for i in range(60):
+        box = "<table><tr><td>quoted box</td></tr></table>" if i < 8 else ""
+        rows.append((i, "http://a.example/", page.format(links.replace("topic", f"topic {i}"), box, i)))
+    rows += [(100 + i, "http://few.example/", f"<div>shared</div><div>own {i}</div>") for i in range(4)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(found[i].split("\n\n") == (["quoted box"] if i < 8 else []) + [f"story {i}"] for i in range(60))
+    assert all(found[100 + i] == f"shared\n\nown {i}" for i in range(4))
+
+
 def test_site_template_is_removed_and_copies_are_not(spark):
     # No markup tells the slogan from the article; only its recurrence does.
     page = "<div>our slogan</div><div><p>story {}</p></div>"

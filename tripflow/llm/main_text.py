@@ -14,8 +14,10 @@ from xxhash import xxh3_64_intdigest
 
 from tripflow.llm.common import stored, with_membership
 
-# A part is a template if it stands on this many pages of a host that differ in their text.
-TEMPLATE_PAGES = 10
+# A part is a template if it stands on this share of a host's pages that differ in their text,
+# and on no fewer than this many.
+TEMPLATE_SHARE = 0.25
+TEMPLATE_PAGES = 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Content of these is never text of the page; markup inside them does not count.
@@ -44,6 +46,7 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S
 )
 BROKEN_OFF = re.compile(r"<[a-zA-Z/!?]")
+CLASS = re.compile(r"""\bclass\s*=\s*["']?([^"'>]*)""", re.I)
 ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
@@ -58,6 +61,12 @@ class Element:
     digest: int = 0
     prose: bool = False
     filled: bool = False
+    # Markup without text: tag and class, then the children's, equal neighbours once.
+    shape: int = 0
+    last_shape: int = 0
+    link: bool = False
+    size: int = 0
+    linked: int = 0
 
 
 @dataclass
@@ -75,13 +84,16 @@ class Block:
 class Page:
     blocks: list[Block] = field(default_factory=list)
     digests: dict[int, int] = field(default_factory=dict)
+    # Of parts that are mostly links: menus keep their shape when their links change.
+    shapes: dict[int, int] = field(default_factory=dict)
 
     def text(self, templates: frozenset[int] = frozenset()) -> str:
         """The blocks of the part that holds most of the text, with its headings; templates left out.
 
         That is the article, else the main part, else the whole page.
         """
-        dropped = {part for part, digest in self.digests.items() if digest in templates}
+        known = [*self.digests.items(), *self.shapes.items()]
+        dropped = {part for part, digest in known if digest in templates}
         blocks = [block for block in self.blocks if not dropped.intersection(block.parts)]
         size = sum(len(block.text) for block in blocks)
         for chosen in ("article", "main"):
@@ -153,14 +165,24 @@ def parse(html: str) -> Page:
         above.digest = xxh3_64_intdigest(f"{element.tag} {element.digest}", above.digest)
         above.filled |= element.filled
         above.prose |= element.prose or element.tag in PROSE
+        above.size += element.size
+        above.linked += element.linked
+        if element.shape != above.last_shape:
+            above.last_shape = element.shape
+            above.shape = xxh3_64_intdigest(f"{element.shape}", above.shape)
         # Prose inside an article is never a template, however often it is quoted.
         if element.part is not None and element.filled and not (element.article and element.prose):
             page.digests[element.part] = xxh3_64_intdigest(element.tag, element.digest) >> 1
+            if 4 * element.linked > 3 * element.size:
+                page.shapes[element.part] = xxh3_64_intdigest(element.tag, element.shape) >> 1
 
     while position < size:
         found = TAG.search(html, position, size)
         if not open_elements[-1].aside:
             words.append(html[position : found.start() if found else size])
+            length = len(words[-1].strip())
+            open_elements[-1].size += length
+            open_elements[-1].linked += length * open_elements[-1].link
         if not found:
             break
         position = found.end()
@@ -189,7 +211,9 @@ def parse(html: str) -> Page:
         aside = top.aside or is_aside(tag, found[3], top.article or top.main)
         article = top.article or tag == "article" or "articleBody" in found[3]
         heading = tag if tag in HEADINGS else top.heading
-        element = Element(tag, aside, article, top.main or tag == "main", heading)
+        element = Element(tag, aside, article, top.main or tag == "main", heading, link=top.link or tag == "a")
+        label = CLASS.search(found[3])
+        element.shape = xxh3_64_intdigest(f"{tag} {label[1] if label else ''}")
         if tag in PARTS and not aside:
             element.part = len(page.digests) + len(open_elements) + position
         open_elements.append(element)
@@ -207,8 +231,9 @@ def extract_main_text(
     """Main text of every page: ``id_col``, ``url_col`` and ``text`` (blocks joined by two line feeds).
 
     Menus, headers, footers, notices, adverts, forms, comments and the like go by their
-    markup.  Other parts of a page are hashed with all they contain; those that recur on many
-    pages of a host with different texts are its template and go too.  Counting is a plain
+    markup.  Other parts of a page are hashed with all they contain, and link lists also by their
+    tags and classes alone; those that recur on a quarter of a host's pages with different texts
+    (and on five at least) are its template and go too.  Counting is a plain
     aggregation by host and hash.  Only pages with a template part are shuffled whole.
 
     Null or empty html gives an empty text.  Pages without url share one host.  Repeated
@@ -224,25 +249,21 @@ def extract_main_text(
             found = {"row": [], "host": [], "part": [], "text": []}
             for row, name, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 page = parse(html)
-                if page.digests:
-                    text = xxh3_64_intdigest(page.text()) >> 1
-                    for digest in set(page.digests.values()):
-                        for column, value in zip(found.values(), (row, name, digest, text), strict=True):
-                            column.append(value)
+                text = xxh3_64_intdigest(page.text()) >> 1
+                for digest in {WHOLE_PAGE, *page.digests.values(), *page.shapes.values()}:
+                    for column, value in zip(found.values(), (row, name, digest, text), strict=True):
+                        column.append(value)
             yield pa.RecordBatch.from_pydict(found, PART_ROWS)
 
     row_key = F.xxhash64("id", "url", "html")
     seen = rows.select(row_key, host, "html").mapInArrow(parts, "row long, host string, part long, text long")
     seen = stored(seen, "page-parts")
-    templates = stored(
-        seen.groupBy("host", "part", "text")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("host", "part")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= TEMPLATE_PAGES)
-        .select("host", "part"),
-        "templates",
-    )
+    counts = seen.groupBy("host", "part", "text").agg(F.lit(1).alias("one"))
+    counts = stored(counts.groupBy("host", "part").agg(F.count("*").alias("pages")), "part-counts")
+    hosts = counts.where(F.col("part") == WHOLE_PAGE).select("host", F.col("pages").alias("of"))
+    many = F.greatest(F.lit(TEMPLATE_PAGES), F.col("of") * TEMPLATE_SHARE)
+    recurring = counts.where((F.col("part") != WHOLE_PAGE) & (F.col("pages") >= TEMPLATE_PAGES)).join(hosts, "host")
+    templates = stored(recurring.where(F.col("pages") >= many).select("host", "part"), "templates")
     hits = seen.join(templates, ["host", "part"]).groupBy("row").agg(F.collect_set("part").alias("parts"))
     hits = stored(hits, "page-templates")
     split = with_membership(rows.withColumn("row", row_key), F.col("row"), hits.select("row"), "suspect")
@@ -261,4 +282,6 @@ def extract_main_text(
     return others.unionByName(affected).mapInArrow(extract, schema).toDF(id_col, url_col, "text")
 
 
+# Stands for the page itself among its parts, to count a host's pages.
+WHOLE_PAGE = 0
 PART_ROWS = pa.schema([("row", pa.int64()), ("host", pa.string()), ("part", pa.int64()), ("text", pa.int64())])
