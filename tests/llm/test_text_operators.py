@@ -167,3 +167,15 @@ def test_passage_stage_keeps_untouched_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
     left = {tuple(row) for row in dict(STAGES)["passage dedup"](spark, docs, "").collect()}
     assert left == {rows[0], (3, "and more", 8), rows[3], rows[4]}
+
+
+def test_tight_groups_with_few_links_between_them_form_one(spark):
+    """Each text is closest to its own group; only some pairs across are similar enough."""
+    words = [f"term{i}" for i in range(200)]
+    rows = []
+    for group in range(3):
+        words[group * 60 : group * 60 + 8] = [f"new{group}-{i}" for i in range(8)]
+        rows += [(12 * group + i, " ".join([*words, f"end{i}"])) for i in range(12)]
+    found = near_duplicates(spark.createDataFrame([*rows, (99, "apart " * 9)], "doc_id long, text string")).collect()
+    assert {row.component_id for row in found if row.doc_id != 99} == {0}
+    assert [row.doc_id for row in found if row.kept and row.doc_id != 99] == [0]

@@ -173,7 +173,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def links_apart(cells: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links ``a b`` that join all components between which a similar pair exists.
+    """Links ``a b`` between components, joining all those between which a similar pair exists.
 
     Texts that have a candidate in another component are brought together again, with their
     whole shingle sets, and compared there.  A task only returns links that join something
@@ -193,7 +193,7 @@ def links_apart(cells: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     def link(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
         sets = [np.frombuffer(found.as_py(), np.uint64) for found in table["shingles"]]
-        ids, component = table["id"].to_numpy(), table["component"].to_pylist()
+        component = table["component"].to_pylist()
         above: dict[int, int] = {}
 
         def root(node: int) -> int:
@@ -208,7 +208,7 @@ def links_apart(cells: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 low, high = sorted((root(component[one]), root(component[two])))
                 if low != high and similar(sets[one], sets[two], percent):
                     above[high] = low
-                    links.append((ids[one], ids[two]))
+                    links.append((component[one], component[two]))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -254,11 +254,13 @@ def near_duplicates(
     groups = connected_components(links)
     apart = cells.drop("component").join(groups, F.col("id") == F.col("node"), "left")
     apart = apart.withColumn("component", F.coalesce("component", "id")).drop("node")
-    links = links.union(links_apart(apart, rows, percent))
-    groups = connected_components(links)
+    # Only components are joined further, so the texts' own links aren't followed again.
+    merged = connected_components(links_apart(apart, rows, percent)).toDF("part", "whole")
 
-    named = classes.join(groups, F.col("id") == F.col("node"), "left")
-    named = named.where("texts > 1 or node is not null").select("digest", F.coalesce("component", "id").alias("group"))
+    named = classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    named = named.join(merged, F.col("component") == F.col("part"), "left")
+    named = named.where("texts > 1 or node is not null or part is not null")
+    named = named.select("digest", F.coalesce("whole", "component").alias("group"))
     found = sketches.select("id", "n", "digest").join(stored(named, "groups"), "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("group", "id"))
     return found.select(
