@@ -50,6 +50,8 @@ CASES = {
     "parallel_catch_up": (deliveries.parallel_catch_up, deliveries.PARALLEL_CATCH_UP_SQL),
     "zone_pair_travel_times": (reports.zone_pair_travel_times, reports.ZONE_PAIR_TRAVEL_TIMES_SQL),
     "zone_hourly_balance": (reports.zone_hourly_balance, reports.ZONE_HOURLY_BALANCE_SQL),
+    "shareable_rides": (reports.shareable_rides, reports.SHAREABLE_RIDES_SQL),
+    "file_month_drift": (reports.file_month_drift, reports.FILE_MONTH_DRIFT_SQL),
     "tied_payment_days": (summaries.tied_payment_days, summaries.TIED_PAYMENT_DAYS_SQL),
 }
 

@@ -3,12 +3,14 @@
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
 from tests.conftest import data_dir
 from tripflow.operators import keys
-from tripflow.operators.zones import hourly_balance, travel_times
+from tripflow.operators.profiles import file_month_drift
+from tripflow.operators.zones import hourly_balance, shareable_rides, travel_times
 from tripflow.queries import reports, summaries
 from tripflow.schema import FACT_COLUMNS, STORED_FACT_SCHEMA
 
@@ -89,3 +91,38 @@ def test_balance_counts_each_side_once(spark):
     eight = dt.datetime(2021, 3, 1, 8)
     found = {tuple(row) for row in hourly_balance(fact_rows(spark, rows)).collect()}
     assert found == {(1, NINE, 1, 1, 0), (2, eight, 0, 1, 1), (2, NINE, 1, 0, 0)}
+
+
+def most_pairs(times):
+    """Largest number of pairs at most five minutes apart, by trying every choice for the first trip."""
+    if len(times) < 2:
+        return 0
+    first, *others = times
+    near = [i for i, time in enumerate(others) if abs(time - first) <= 300]
+    return max([most_pairs(others), *(1 + most_pairs(others[:i] + others[i + 1 :]) for i in near)])
+
+
+def test_shared_rides_are_the_most_that_can_pair(spark):
+    random = Random(5)
+    groups = {(start, 7): [random.randrange(0, 3000, 100) for _ in range(start)] for start in range(1, 9)}
+    groups[7, 8] = [0, 300, 601, 601, 86_000, 86_300]
+    rows = [
+        {"pu_location_id": start, "do_location_id": end, "tpep_pickup_datetime": NINE + dt.timedelta(seconds=time)}
+        for (start, end), times in groups.items()
+        for time in times
+    ]
+    left_out = [{"pu_location_id": 264, "do_location_id": 1}, {"pu_location_id": 1}]
+    untimed = [{"pu_location_id": 9, "do_location_id": 9}] * 3
+    found = {tuple(row) for row in shareable_rides(fact_rows(spark, [*rows, *left_out, *untimed])).collect()}
+    assert found == {(*pair, len(times), most_pairs(times)) for pair, times in groups.items()} | {(9, 9, 3, 0)}
+
+
+def test_drift_of_shifted_equal_and_missing_values(spark):
+    january = [{"trip_period": "2021-01", "vendor_id": i, "extra": 0.0, "mta_tax": float(i)} for i in range(4)]
+    march = [{"trip_period": "2021-03", "vendor_id": i + 4, "extra": -0.0, "mta_tax": float(i)} for i in range(4)] * 2
+    march += [{"trip_period": "2021-03", "tip_amount": 1.0}] * 8
+    found = {row.column_name: row for row in file_month_drift(fact_rows(spark, january + march)).collect()}
+    assert len(found) == 16
+    assert {(row.trip_period, row.previous_period) for row in found.values()} == {("2021-03", "2021-01")}
+    assert [found[name].distance for name in ("vendor_id", "extra", "mta_tax", "tip_amount")] == [1.0, 0.0, 0.0, None]
+    assert (found["vendor_id"].null_share, found["vendor_id"].previous_null_share) == (0.5, 0.0)

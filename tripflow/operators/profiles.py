@@ -6,13 +6,13 @@ column's counts in one pass and unpivot the small result afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.columns import month_key, run_date_of
 from tripflow.operators.rollups import DAILY, MONTHLY, period_key
-from tripflow.schema import DELIVERED_AT, DROPOFF, FILE_MONTH, PICKUP
+from tripflow.schema import DELIVERED_AT, DOUBLE_COLUMNS, DROPOFF, FACT_COLUMNS, FILE_MONTH, INT_COLUMNS, PICKUP
 
 
 def stray_rows(source: DataFrame) -> DataFrame:
@@ -164,3 +164,50 @@ def distinct_pickup_zones(fact: DataFrame, grain: str = DAILY, rsd: float = 0.01
         F.approx_count_distinct("pu_location_id", rsd).cast("bigint").alias("zones"),
     )
 
+
+
+def file_month_drift(rows: DataFrame) -> DataFrame:
+    """How far each numeric column of a month's file differs from the month before it.
+
+    ``distance`` is the largest gap between the two months' cumulative shares of non-NULL
+    values (Kolmogorov-Smirnov), NULL if either has none.  Trips are first counted by value,
+    all columns in one scan, so later steps handle distinct values only.  A month is compared
+    with the latest earlier one that has rows.
+    """
+    numeric = [name for name in FACT_COLUMNS if name in INT_COLUMNS | DOUBLE_COLUMNS]
+    cells = [F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("value")) for name in numeric]
+    counts = rows.select("trip_period", F.inline(F.array(*cells)))
+    counts = counts.groupBy("trip_period", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    # One row per month.
+    in_order = Window.orderBy("month")
+    months = rows.select(F.col("trip_period").alias("month")).distinct()
+    months = months.select("month", F.lag("month").over(in_order).alias("before"), F.lead("month").over(in_order).alias("after"))
+
+    def side(month: str, previous: str, now: Column, before: Column) -> Column:
+        names = F.col(month).alias("trip_period"), F.col(previous).alias("previous_period")
+        return F.struct(*names, now.alias("now"), before.alias("before"))
+
+    # Every count serves its own month and the one that follows.
+    sides = F.array(side("month", "before", F.col("n"), F.lit(0)), side("after", "month", F.lit(0), F.col("n")))
+    both = counts.join(F.broadcast(months), F.col("trip_period") == F.col("month")).select("column_name", "value", F.inline(sides))
+    key = ["trip_period", "column_name", "previous_period"]
+    both = both.where("trip_period is not null and previous_period is not null")
+    both = both.groupBy(*key, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+    column = Window.partitionBy(*key)
+    up_to = column.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def share_up_to(count: str) -> Column:
+        known = F.when(F.col("value").isNotNull(), F.col(count)).otherwise(0)
+        return F.try_divide(F.sum(known).over(up_to), F.sum(known).over(column))
+
+    def null_share(count: str) -> Column:
+        return F.sum(F.when(F.col("value").isNull(), F.col(count)).otherwise(0)) / F.sum(count)
+
+    apart = both.withColumn("apart", F.abs(share_up_to("now") - share_up_to("before"))).groupBy(*key)
+    return apart.agg(
+        null_share("now").alias("null_share"),
+        null_share("before").alias("previous_null_share"),
+        F.max("apart").alias("distance"),
+    )

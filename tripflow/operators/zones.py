@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import calendar_date, trip_micros
 from tripflow.schema import DROPOFF, PICKUP
 
+# Zone ids that stand for an unknown place.
+UNKNOWN_ZONES = (264, 265)
+SHARING_MICROS = 5 * 60 * 1_000_000
+
 
 def hour_start(ts: str) -> Column:
     """Start of the clock hour, without time zone."""
@@ -53,3 +57,23 @@ def hourly_balance(fact: DataFrame) -> DataFrame:
     )
     until = Window.partitionBy("zone_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return hours.withColumn("surplus", F.sum(F.col("arrivals") - F.col("departures")).over(until))
+
+
+def shareable_rides(fact: DataFrame) -> DataFrame:
+    """How many pairs of trips between the same two zones could have shared a cab.
+
+    Two trips can share if their pickups are at most five minutes apart; a trip shares with
+    one other.  Sorted by pickup, the trips fall into runs without a longer gap, and in each
+    run neighbours pair up until at most one is left over, so no other choice gives more pairs.
+    Trips with an unknown zone are left out; one without a pickup time shares with none.
+    """
+    pair = ["pu_location_id", "do_location_id"]
+    known = fact.where(" and ".join(f"{zone} is not null and {zone} not in {UNKNOWN_ZONES}" for zone in pair))
+    starts = known.groupBy(*pair, PICKUP).agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy(*pair).orderBy(PICKUP)
+    near = trip_micros(F.lag(PICKUP).over(in_order), PICKUP) <= SHARING_MICROS
+    starts = starts.withColumn("begins", F.when(near, 0).otherwise(1))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = starts.withColumn("run", F.sum("begins").over(so_far)).groupBy(*pair, "run")
+    runs = runs.agg(F.sum("n").alias("n"), F.sum(F.when(F.col(PICKUP).isNotNull(), F.col("n")).otherwise(0)).alias("timed"))
+    return runs.groupBy(*pair).agg(F.sum("n").alias("trips"), F.sum(F.expr("timed div 2")).alias("shared_pairs"))

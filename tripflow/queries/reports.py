@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.keys import key_rows
+from tripflow.operators import profiles, zones
 from tripflow.operators.zones import hourly_balance, travel_times
 from tripflow.queries import sql_parts as sql
-from tripflow.queries.tables import fact_after_backfill
+from tripflow.queries.tables import conformed, fact_after_backfill
+from tripflow.schema import DOUBLE_COLUMNS, INT_COLUMNS
 
 
 def key_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +27,16 @@ def zone_hourly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_balance(fact_after_backfill(spark, tables_dir))
 
 
+def shareable_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rides could have been shared: same two zones, pickups at most five minutes apart."""
+    return zones.shareable_rides(fact_after_backfill(spark, tables_dir))
+
+
+def file_month_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of a monthly file look different from the month before, to notice a faulty feed."""
+    return profiles.file_month_drift(conformed(spark, tables_dir))
+
+
 # DuckDB statements of what each report returns, over views of the same tables.
 ZONE_PAIR_TRAVEL_TIMES_SQL = (
     sql.backfilled_prefix()
@@ -56,3 +68,56 @@ SELECT zone_id, hour_start, CAST(departures AS BIGINT) AS departures, CAST(arriv
 FROM hours
 """
 )
+
+SHAREABLE_RIDES_SQL = (
+    sql.backfilled_prefix()
+    + """, gaps AS (
+  SELECT pu_location_id, do_location_id, tpep_pickup_datetime AS at,
+         row_number() OVER trips AS nth,
+         coalesce(tpep_pickup_datetime > lag(tpep_pickup_datetime) OVER trips + INTERVAL 5 MINUTE, true) AS begins
+  FROM fact WHERE pu_location_id NOT IN (264, 265) AND do_location_id NOT IN (264, 265)
+  WINDOW trips AS (PARTITION BY pu_location_id, do_location_id ORDER BY tpep_pickup_datetime)
+),
+runs AS (
+  SELECT pu_location_id, do_location_id,
+         lead(nth) OVER (PARTITION BY pu_location_id, do_location_id ORDER BY nth) AS next_begin, nth
+  FROM gaps WHERE begins
+),
+totals AS (SELECT pu_location_id, do_location_id, count(*) AS trips FROM gaps GROUP BY 1, 2)
+SELECT pu_location_id, do_location_id, any_value(trips) AS trips,
+       CAST(sum((coalesce(next_begin, trips + 1) - nth) // 2) AS BIGINT) AS shared_pairs
+FROM runs JOIN totals USING (pu_location_id, do_location_id) GROUP BY 1, 2
+"""
+)
+
+FILE_MONTH_DRIFT_SQL = (
+    "WITH "
+    + sql.conformed_cte()
+    + ",\ncells AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT trip_period AS month, '{name}' AS column_name, CAST({name} AS DOUBLE) AS value FROM conformed"
+        for name in sorted(INT_COLUMNS | DOUBLE_COLUMNS)
+    )
+    + """
+),
+months AS (
+  SELECT trip_period, lag(trip_period) OVER (ORDER BY trip_period) AS previous_period
+  FROM (SELECT DISTINCT trip_period FROM conformed)
+),
+pairs AS (
+  SELECT trip_period, previous_period, column_name, value, month = trip_period AS now
+  FROM months JOIN cells ON month = trip_period OR month = previous_period WHERE previous_period IS NOT NULL
+),
+shares AS (
+  SELECT *, count(value) FILTER (now) OVER up_to / nullif(count(value) FILTER (now) OVER whole, 0)
+          - count(value) FILTER (NOT now) OVER up_to / nullif(count(value) FILTER (NOT now) OVER whole, 0) AS apart
+  FROM pairs
+  WINDOW whole AS (PARTITION BY trip_period, column_name), up_to AS (PARTITION BY trip_period, column_name ORDER BY value)
+)
+SELECT trip_period, column_name, previous_period,
+       avg(CAST(value IS NULL AS INTEGER)) FILTER (now) AS null_share,
+       avg(CAST(value IS NULL AS INTEGER)) FILTER (NOT now) AS previous_null_share,
+       max(abs(apart)) AS distance
+FROM shares GROUP BY 1, 2, 3
+"""
+)
