@@ -16,14 +16,20 @@ PAIRS_AT_ONCE = 200_000
 
 
 def in_blocks(
-    members: DataFrame, key: str, id_col: str, block_size: int = BLOCK_ROWS, size_col: str | None = None
+    members: DataFrame,
+    key: str,
+    id_col: str,
+    block_size: int = BLOCK_ROWS,
+    size_col: str | None = None,
+    all_shared: bool = False,
 ) -> DataFrame:
     """Lay out the buckets of ``key`` for comparison: buckets of one row are left out.
 
     A large bucket is dealt into blocks by id.  Each pair of blocks becomes a cell of at most
     about twice ``block_size``, so no bucket lands in one task.  Rows count as 1, or as what
     ``size_col`` says.  Adds the columns ``first``, ``second`` (the cell's blocks) and ``own``
-    (the row's block).
+    (the row's block).  Where hardly any bucket has only one row, ``all_shared`` saves the
+    step that finds these before the shuffle.
     """
     size = F.sum(size_col) if size_col else F.count("*")
     sizes = stored(
@@ -33,7 +39,9 @@ def in_blocks(
         .select("_key", F.least("n", F.ceil(F.col("size") / block_size)).cast("int").alias("blocks")),
         "bucket-sizes",
     )
-    shared = with_membership(members, F.col(key), sizes.select("_key"), "_shared").where("_shared").drop("_shared")
+    shared = members
+    if not all_shared:
+        shared = with_membership(members, F.col(key), sizes.select("_key"), "_shared").where("_shared").drop("_shared")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
         shared.join(sizes, F.col(key) == F.col("_key"))

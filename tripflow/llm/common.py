@@ -91,9 +91,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Component of each linked node: columns ``node`` and ``component`` (its smallest node).
 
     ``links`` has two columns of node ids.  Each pass points every node at the neighbour
-    (or itself) of lowest random rank and replaces links by links between those targets.
-    Links inside a tight group vanish in one pass and long chains shrink by a constant
-    factor, so few passes are needed.  All sides stay distributed.
+    (or itself) of lowest rank and replaces links by links between those targets.  Ranks are
+    the ids and random numbers in turn: groups around their smallest node vanish in the
+    first pass, and long chains shrink by a constant factor in every second one, so few
+    passes are needed.  All sides stay distributed.
     """
     left, right = links.columns
     edges = stored(links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a != b"), "links")
@@ -102,7 +103,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
 
         def rank(column: str, turn: int = turn) -> Column:
-            return F.struct(F.xxhash64(F.lit(turn), F.col(column)).alias("rank"), F.col(column).alias("id"))
+            place = F.xxhash64(F.lit(turn), F.col(column)) if turn % 2 else F.col(column)
+            return F.struct(place.alias("rank"), F.col(column).alias("id"))
 
         targets = stored(
             edges.union(edges.select("b", "a"))

@@ -122,15 +122,20 @@ def pairs_apart(
 
 
 def best_partners(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a b``: every text with the likeliest of the partners before it in each bucket."""
+    """Pairs ``a b``: every text with one partner of smaller id in each bucket.
+
+    It is the smallest among those that are almost surely similar, so that large groups
+    gather around few texts.  Without such a partner it is the likeliest one.
+    """
+    sure = HASHES * (percent + 100) / 200
 
     def compare(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids = table["id"].to_numpy()
         for left, right, matches in pairs_apart(table, pairs, percent):
-            best = np.lexsort((-matches, right))
-            best = best[np.unique(right[best], return_index=True)[1]]
-            one, two = ids[left[best]], ids[right[best]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
+            low, high = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
+            best = np.lexsort((low, -np.where(matches >= sure, HASHES, matches), high))
+            best = best[np.unique(high[best], return_index=True)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(low[best]), pa.array(high[best])], ["a", "b"])
 
     return compare_cells(cells, "key", compare, "a long, b long").distinct()
 
@@ -189,7 +194,7 @@ def links_apart(cells: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     contested = stored(compare_cells(cells, "key", contest, schema).dropDuplicates(["key", "id"]), "contested")
     known = shingle_sets(docs, contested.select("id").distinct())
     sizes = known.groupBy("id").agg(F.sum(F.octet_length("shingles") / 8).alias("size"))
-    blocks = in_blocks(contested.join(sizes, "id"), "key", "id", BLOCK_SHINGLES, "size")
+    blocks = in_blocks(contested.join(sizes, "id"), "key", "id", BLOCK_SHINGLES, "size", all_shared=True)
 
     def link(table: pa.Table, pairs: Iterator, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
         sets = [np.frombuffer(found.as_py(), np.uint64) for found in table["shingles"]]
@@ -208,7 +213,7 @@ def links_apart(cells: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 low, high = sorted((root(component[one]), root(component[two])))
                 if low != high and similar(sets[one], sets[two], percent):
                     above[high] = low
-                    links.append((component[one], component[two]))
+                    links.append((low, high))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -225,7 +230,7 @@ def near_duplicates(
        values, pairs are pruned whose chance to be similar enough has become too small.
     3. Survivors are confirmed on their whole shingle sets.
 
-    Steps 2 and 3 run twice.  First every text names only its most similar partners, which
+    Steps 2 and 3 run twice.  First every text names only one partner in each bucket, which
     joins most of a large group; then all pairs between texts still apart are compared, and
     confirmed where they meet.  So no group is torn, and none emits all its pairs.
 
