@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.operators.forecast import zone_demand
 from tripflow.operators.keys import key_rows
 from tripflow.operators import profiles, zones
 from tripflow.operators.zones import hourly_balance, travel_times
@@ -37,6 +40,11 @@ def file_month_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.file_month_drift(conformed(spark, tables_dir))
 
 
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips will start in each zone and hour of the week from 13 December, to send cabs ahead."""
+    return zone_demand(fact_after_backfill(spark, tables_dir), dt.date(2021, 12, 13))
+
+
 # DuckDB statements of what each report returns, over views of the same tables.
 ZONE_PAIR_TRAVEL_TIMES_SQL = (
     sql.backfilled_prefix()
