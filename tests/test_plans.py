@@ -5,7 +5,7 @@ import datetime as dt
 from tests.conftest import data_dir
 from tripflow.operators import rollups
 from tripflow.operators.windows import route_rows
-from tripflow.queries import tables
+from tripflow.queries import loading, tables
 
 
 def _plan(df) -> str:
@@ -27,6 +27,12 @@ def test_a_summary_reads_the_fact_table_once(spark):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_loading_reports_read_each_source_once(spark):
+    for report in (loading.window_coverage, loading.late_rows_ignored):
+        plan = _plan(report(spark, data_dir("sf0.001")))
+        assert plan.count("trip_records.parquet") == plan.count("trip_records_alt.parquet") == 1
+
+
 def test_no_python_udf_in_the_year_summary(spark):
     fact = tables.fact_after_backfill(spark, data_dir("sf0.001"))
     plan = _plan(rollups.daily(fact))

@@ -56,16 +56,15 @@ def late_rows(
 
     A window is loaded before a delivery when the starting fact table holds
     it, or when an earlier delivery had rows for it.  Repeated rows count
-    each time.  The per-window first arrival has one row per run date, so it
-    is broadcast to the rows.
+    each time.  Rows are counted once per window and delivery; all else works on these counts.
     """
-    staged = route_rows(conformed, first, last)
-    arrival = staged.groupBy(LOAD_DATE).agg(F.min(DELIVERED_AT).alias("_first_arrival"))
-    tagged = staged.join(F.broadcast(arrival), LOAD_DATE, "inner")
-    late = F.col(LOAD_DATE).isin(sorted(loaded)) if loaded else F.lit(False)
-    late = late | (F.col("_first_arrival") < F.col(DELIVERED_AT))
+    key = [F.col("trip_period").alias("file_month"), DELIVERED_AT]
+    counts = route_rows(conformed, first, last).groupBy(LOAD_DATE, *key).agg(F.count(F.lit(1)).alias("n"))
+    arrival = F.min(DELIVERED_AT).over(Window.partitionBy(LOAD_DATE))
+    late = F.col(LOAD_DATE).isin(sorted(loaded)) | (F.col(DELIVERED_AT) > F.col("_first_arrival"))
     return (
-        tagged.where(late)
-        .groupBy(F.col("trip_period").alias("file_month"), DELIVERED_AT)
-        .agg(F.count(F.lit(1)).alias("n"))
+        counts.withColumn("_first_arrival", arrival)
+        .where(late)
+        .groupBy("file_month", DELIVERED_AT)
+        .agg(F.sum("n").alias("n"))
     )

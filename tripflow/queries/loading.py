@@ -21,7 +21,6 @@ from tripflow.queries.tables import (
     LAST_RUN,
     conformed,
     existing_fact,
-    fact_after_backfill,
     fresh_tables,
     month_index,
     source_tables,
@@ -95,27 +94,35 @@ def late_rows_ignored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 2021 run date: rows the source offered, fact rows after the year
-    backfill, and whether the window was preloaded, appended or empty."""
-    preloaded = loaded_run_dates(existing_fact(spark, tables_dir), FIRST_RUN, LAST_RUN)
-    offered = (
+    backfill, and whether the window was preloaded, appended or empty.
+
+    The source is read once.  Rows of preloaded windows are only counted, so
+    their values don't take part in the search for repeated rows.
+    """
+    fact = existing_fact(spark, tables_dir)
+    preloaded = F.col(LOAD_DATE).isin(sorted(loaded_run_dates(fact, FIRST_RUN, LAST_RUN)))
+    values = [F.when(~preloaded, F.col(name)).alias(name) for name in FACT_COLUMNS]
+    distinct = (
         route_rows(conformed(spark, tables_dir), FIRST_RUN, LAST_RUN)
-        .groupBy(F.col(LOAD_DATE).alias("run_date"))
-        .agg(F.count(F.lit(1)).alias("source_rows"))
+        .select(LOAD_DATE, *values)
+        .groupBy(LOAD_DATE, *FACT_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    offered = distinct.groupBy(F.col(LOAD_DATE).alias("run_date")).agg(
+        F.sum("copies").alias("source_rows"), F.count(F.lit(1)).alias("appended")
     )
-    after = window_row_counts(fact_after_backfill(spark, tables_dir), FIRST_RUN, LAST_RUN)
-    status = F.when(F.col("fact_rows") > 0, "appended").otherwise("empty")
-    if preloaded:
-        status = F.when(F.col("run_date").isin(sorted(preloaded)), "preloaded").otherwise(status)
+    held = window_row_counts(fact, FIRST_RUN, LAST_RUN).withColumnRenamed("n", "held")
+    status = F.when(F.col("held") > 0, "preloaded").when(F.col("appended") > 0, "appended").otherwise("empty")
     return (
         run_date_calendar(spark, FIRST_RUN, LAST_RUN)
         .join(offered, "run_date", "left")
-        .join(after.withColumnRenamed("n", "fact_rows"), "run_date", "left")
+        .join(held, "run_date", "left")
         .select(
             "run_date",
-            F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
-            F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
+            F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+            F.coalesce("held", "appended", F.lit(0)).alias("fact_rows"),
+            status.alias("status"),
         )
-        .withColumn("status", status)
     )
 
 
