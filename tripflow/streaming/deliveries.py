@@ -147,7 +147,8 @@ def stream_window_counts(
     A streaming aggregation over ``F.window`` with a 23-hour start offset; no
     rows are dropped as late, so there is no watermark and the state holds one
     count per window (a few hundred per year).  Each trigger rewrites the
-    complete, small result table at ``output``.
+    complete, small result table at ``output``: the counts are gathered after the
+    aggregation, which keeps its tasks.
     """
     frames = []
     for name, folder in landing.items():
@@ -163,7 +164,7 @@ def stream_window_counts(
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
-        ).coalesce(1).write.mode("overwrite").parquet(output)
+        ).repartition(1).write.mode("overwrite").parquet(output)
 
     query = (
         counts.writeStream.outputMode("complete")
