@@ -1,8 +1,9 @@
-"""Whole-row deduplication of staged rows."""
+"""Whole-row comparison of staged rows: distinct ones, and those that other rows lack."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripflow.schema import FACT_COLUMNS, LOAD_DATE
 
@@ -18,3 +19,13 @@ def deduplicate(staged: DataFrame) -> DataFrame:
     """
     cols = FACT_COLUMNS + ([LOAD_DATE] if LOAD_DATE in staged.columns else [])
     return staged.select(*cols).distinct()
+
+
+def without_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct ``rows`` that equal no row of ``known`` in all columns, NULL equal to NULL.
+
+    Both are grouped together by value, so that nothing is sorted and copies on either side
+    collapse before the shuffle.
+    """
+    both = rows.withColumn("_known", F.lit(False)).unionByName(known.select(*rows.columns).withColumn("_known", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.max("_known").alias("_known")).where("not _known").select(*rows.columns)

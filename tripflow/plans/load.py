@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.conform import conform_trips
-from tripflow.operators.dedup import deduplicate
+from tripflow.operators.dedup import deduplicate, without_known
 from tripflow.operators.rollups import summarize_sums
 from tripflow.operators.windows import DateLike, as_date, months_of, route_rows, run_dates
 from tripflow.plans.guard import loaded_run_dates
@@ -225,7 +225,7 @@ def merge_late_trips(
         seen = fact.state()
         chosen = F.col(LOAD_DATE).isin(sorted(open_windows))
         held = known.where(chosen).unionByName(fact.read(seen).where(chosen))
-        lost = fact.append(staged.where(chosen).select(*STORED_FACT_COLUMNS).subtract(held), seen)
+        lost = fact.append(without_known(staged.where(chosen).select(*STORED_FACT_COLUMNS), held), seen)
         # Another load has changed these meanwhile: compare them anew.
         open_windows = {dt.date.fromisoformat(window) for window in lost}
     if summaries is not None and merged:
