@@ -10,7 +10,7 @@ import pytest
 from corpus_pipeline import STAGES
 from tripflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tripflow.llm.minhash_dedup import near_duplicates
-from tripflow.llm.substring_dedup import drop_repeated_passages
+from tripflow.llm.substring_dedup import drop_repeated_passages, suspected_passages
 
 # Made-up words; the texts mean nothing.
 STORY = [f"word{i}" for i in range(400)]
@@ -151,6 +151,16 @@ def test_a_full_sketch_changes_no_result(spark, width_bits):
     assert stripped(docs, width_bits=width_bits) == without_repeated_passages(texts)
 
 
+def test_texts_without_repeats_have_no_suspected_passages(spark):
+    """However many they are: here they have far more passages than the filter has places."""
+    texts = [(i, i, i, " ".join(f"word{i}-{place}" for place in range(200))) for i in range(60)]
+    shared = " ".join(f"shared{place}" for place in range(60))
+    docs = spark.createDataFrame([*texts, (60, 60, 60, shared)], "row long, check long, id long, text string")
+    assert suspected_passages(docs, 50, 6).count() == 0
+    copies = docs.where("row = 60").selectExpr("row + 1 as row", "check", "id + 1 as id", "text")
+    assert {row.id for row in suspected_passages(docs.union(copies), 50, 12).collect()} >= {60, 61}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, drop_repeated_passages])
 def test_empty_table(empty, operator):
     assert operator(empty).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.session import new_work_dir
 
 # A key filter has 2**25 bits in pages of 2**15: 4 MiB at most, whatever the number of keys.
-FILTER_SLOTS = 1 << 25
+FILTER_BITS = 25
 PAGE_SLOTS = 1 << 15
 
 
@@ -34,15 +34,15 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
             yield batch.slice(start, rows)
 
 
-def with_membership(rows: DataFrame, key: Column, keys: DataFrame, flag: str) -> DataFrame:
+def with_membership(rows: DataFrame, key: Column, keys: DataFrame, flag: str, slots: int = 1 << FILTER_BITS) -> DataFrame:
     """Add boolean ``flag``: false only where ``key`` is surely not in ``keys``.
 
     ``keys`` has one column, of the type of ``key``.  They are folded into a bitmap of
-    fixed size, which is broadcast.  With very many keys more rows pass than need to,
+    ``slots`` bits, which is broadcast.  With very many keys more rows pass than need to,
     but none is missed, so callers still join the flagged rows exactly.  The unflagged
     rows need no shuffle at all.
     """
-    slot = F.pmod(F.xxhash64(F.col(keys.columns[0])), F.lit(FILTER_SLOTS))
+    slot = F.pmod(F.xxhash64(F.col(keys.columns[0])), F.lit(slots))
     pages = (
         keys.where(F.col(keys.columns[0]).isNotNull())
         .select(slot.alias("_slot"))
@@ -50,7 +50,7 @@ def with_membership(rows: DataFrame, key: Column, keys: DataFrame, flag: str) ->
         .agg(F.bitmap_construct_agg(F.col("_slot") % PAGE_SLOTS).alias("_bits"))
     )
     own, page, bits, byte = unused_names(rows, 4)
-    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
     hit = F.expr(f"substring({bits}, cast({own} % {PAGE_SLOTS} div 8 as int) + 1, 1)")
     return (
         rows.withColumn(own, F.when(key.isNotNull(), slot))

@@ -1,14 +1,13 @@
-"""Remove passages that an earlier document already has, with a count-min prefilter.
+"""Remove passages that an earlier document already has.
 
 Windows of 50 words that follow each other mostly have the same smallest ten-word hash, their
 anchor.  They are handled together as one passage of about 70 words, so a text gives one small
-row for about 20 windows.  Only where an anchor stands in different passages are their single
-windows compared.
+row for about 20 windows.  Passages whose anchor no other document has are set aside first.  Only
+where an anchor stands in different passages are their single windows compared.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripflow.llm.common import in_parts, stored, unused_names, with_membership
+from tripflow.llm.common import FILTER_BITS, in_parts, stored, unused_names, with_membership
 from tripflow.llm.words import (
     FACTOR,
     SECOND_FACTOR,
@@ -28,12 +27,8 @@ from tripflow.llm.words import (
 )
 
 WINDOW = 50
-# A window is counted by the smallest hash among its runs of this many words.
+# A window is known by the smallest hash among its runs of this many words.
 ANCHOR = 10
-# 16 MiB of counters.  With very much text they fill up and single out less; then a row of some
-# 50 bytes is shuffled for each passage, a fifteenth of the text.
-ROWS, WIDTH_BITS = 2, 23
-SKETCH_PIECES = 64
 
 
 def anchors(values: np.ndarray, window: int) -> np.ndarray:
@@ -42,54 +37,6 @@ def anchors(values: np.ndarray, window: int) -> np.ndarray:
     return sliding_min(scrambled(sequence_hashes(values, size)), window - size + 1)
 
 
-def cells(hashes: np.ndarray, row: int, width_bits: int) -> np.ndarray:
-    """Cell of each hash in one row of the sketch."""
-    factor = np.uint64((0x9E3779B97F4A7C15, 0xD1342543DE82EF95)[row])
-    return (hashes * factor >> np.uint64(64 - width_bits)).astype(np.int64)
-
-
-def count_windows(rows: DataFrame, window: int, width_bits: int) -> np.ndarray:
-    """Merged count-min sketch of the documents' anchors; counts above 1 are stored as 2.
-
-    The sketch has a fixed size.  Partition sketches are cut into pieces and added
-    up by piece; only the merged one reaches the driver.
-    """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ROWS, 1 << width_bits), np.uint8)
-        for batch in batches:
-            for text in batch.column(0):
-                values = word_hashes(text.as_py().encode("utf-8", "replace").split())
-                if len(values) >= window:
-                    found = np.unique(anchors(values, window))
-                    for row in range(ROWS):
-                        # Two anchors of one document in one cell must count twice.
-                        cell, times = np.unique(cells(found, row, width_bits), return_counts=True)
-                        counts[row, cell] = np.minimum(2, counts[row, cell] + np.minimum(times, 2))
-        pieces = counts.reshape(SKETCH_PIECES, -1)
-        used = [piece for piece in range(SKETCH_PIECES) if pieces[piece].any()]
-        packed = [zlib.compress(pieces[piece].tobytes(), 1) for piece in used]
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], ["piece", "counts"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                counts = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
-                merged[piece] = np.minimum(2, merged[piece] + counts) if piece in merged else counts
-        packed = [zlib.compress(counts.tobytes(), 1) for counts in merged.values()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(merged), pa.int32()), pa.array(packed, pa.binary())], ["piece", "counts"]
-        )
-
-    schema = "piece int, counts binary"
-    total = np.zeros((SKETCH_PIECES, ROWS * (1 << width_bits) // SKETCH_PIECES), np.uint8)
-    sketches = rows.select("text").mapInArrow(sketch, schema).repartition("piece").mapInArrow(merge, schema)
-    for piece, packed in sketches.collect():
-        total[piece] = np.frombuffer(zlib.decompress(packed), np.uint8)
-    return total.reshape(ROWS, -1)
-
-
 RUNS = {"row": np.int64, "check": np.int64, "id": np.int64, "place": np.int32, "count": np.int32}
 PASSAGES = RUNS | {"anchor": np.int64, "low": np.int64, "high": np.int64}
 WINDOWS = RUNS | {"low": np.int64, "high": np.int64}
@@ -123,16 +70,13 @@ def window_hashes(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     return tuple(scrambled(sequence_hashes(values, window, factor)) for factor in (FACTOR, SECOND_FACTOR))
 
 
-def suspected_passages(rows: DataFrame, window: int, width_bits: int) -> DataFrame:
-    """Runs of windows with one anchor, where the sketch counts the anchor in several documents.
+def all_passages(rows: DataFrame, window: int) -> DataFrame:
+    """Runs of windows with one anchor, of every text.
 
     ``low`` and ``high`` identify a passage's words: its first and last window cover all of them.
     """
-    counts = count_windows(rows, window, width_bits)
-    shared = rows.sparkSession.sparkContext.broadcast(zlib.compress((counts > 1).tobytes(), 1))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        repeated = np.frombuffer(zlib.decompress(shared.value), bool).reshape(ROWS, -1)
         for batch in batches:
             for row, check, doc, text in zip(*batch.columns, strict=True):
                 values = word_hashes(text.as_py().encode("utf-8", "replace").split())
@@ -141,10 +85,6 @@ def suspected_passages(rows: DataFrame, window: int, width_bits: int) -> DataFra
                 anchor = anchors(values, window)
                 begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
                 lengths = np.diff(np.append(begins, len(anchor)))
-                hit = np.logical_and.reduce([repeated[i, cells(anchor[begins], i, width_bits)] for i in range(ROWS)])
-                begins, lengths = begins[hit], lengths[hit]
-                if not len(begins):
-                    continue
                 # Periodic texts have long runs; cut them so that two windows cover each part.
                 parts = -(-lengths // window)
                 nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -160,6 +100,19 @@ def suspected_passages(rows: DataFrame, window: int, width_bits: int) -> DataFra
     return rows.mapInArrow(lambda batches: as_batches(find(batches), PASSAGES), ddl(PASSAGES))
 
 
+def suspected_passages(rows: DataFrame, window: int, width_bits: int) -> DataFrame:
+    """Passages whose anchor stands in documents with different ids, and few others.
+
+    Anchors are counted exactly, so how many passages pass depends on how many are repeated, not on
+    how much text there is.
+    """
+    found = stored(all_passages(rows, window), "passages")
+    ids = found.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    repeated = ids.where("first < last").select("anchor")
+    flagged = with_membership(found, F.col("anchor"), repeated, "suspected", slots=1 << width_bits)
+    return flagged.where("suspected").select(*PASSAGES)
+
+
 def single_windows(rows: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """Every window of the given ``runs``, with its hashes; only texts that have any are moved."""
     key = ["row", "check"]
@@ -183,7 +136,7 @@ def repeated_windows(rows: DataFrame, window: int, width_bits: int) -> DataFrame
     """Runs of windows (``row``, ``check``, ``place``, ``count``) that also start in a document with a smaller id."""
     rows = rows.where("id is not null").select("row", "check", F.col("id").cast("long").alias("id"), "text")
     words = ["low", "high"]
-    found = stored(suspected_passages(rows, window, width_bits), "passages")
+    found = stored(suspected_passages(rows, window, width_bits), "suspected-passages")
     passages = found.groupBy(*words).agg(
         F.first("anchor").alias("anchor"), F.min("id").alias("first"), F.max("id").alias("last")
     )
@@ -205,16 +158,16 @@ def drop_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     window: int = WINDOW,
-    width_bits: int = WIDTH_BITS,
+    width_bits: int = FILTER_BITS,
     keep_layout: bool = False,
 ) -> DataFrame:
     """``docs`` with every word removed that lies in a passage an earlier document has.
 
     A passage is ``window`` consecutive words; earlier means a smaller integer id.  All
-    passages are judged on the texts as given.  A merged count-min sketch of fixed size first
-    overestimates how many documents share a window, and only windows estimated repeated are
-    grouped exactly (by 128-bit hashes).  None is lost, and the others are never shuffled.
-    ``width_bits`` sets the sketch's width; it changes no result.
+    passages are judged on the texts as given.  Small rows of hashes are compared, never texts, and
+    passages are grouped exactly (by 128-bit hashes) only where a part of them stands in several
+    documents.  Those are singled out by a filter of ``2**width_bits`` bits, whose size changes
+    no result.
 
     Returns all columns of ``docs`` with ``text_col`` as the kept words joined by one space,
     plus ``n_words`` and ``n_removed``; columns of those names are replaced.  Null texts have
