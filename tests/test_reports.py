@@ -117,6 +117,21 @@ def test_shared_rides_are_the_most_that_can_pair(spark):
     assert found == {(*pair, len(times), most_pairs(times)) for pair, times in groups.items()} | {(9, 9, 3, 0)}
 
 
+def test_a_busy_pair_of_zones_is_split_by_day_and_joined_across_midnight(spark):
+    midnight = dt.datetime(2021, 3, 2)
+    groups = {(1, 2): [-700, -200, 0, 200, 900], (1, 3): [-86_400, -1, 299, 300], (1, 4): [-1, 300]}
+    rows = [
+        {"pu_location_id": start, "do_location_id": end, "tpep_pickup_datetime": midnight + dt.timedelta(seconds=time)}
+        for (start, end), times in groups.items()
+        for time in times
+    ]
+    found = shareable_rides(fact_rows(spark, rows))
+    assert set(map(tuple, found.collect())) == {(*pair, len(times), most_pairs(times)) for pair, times in groups.items()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    first = [line for line in plan.splitlines() if "Window [" in line][-1]
+    assert "day#" in first
+
+
 def test_drift_of_shifted_equal_and_missing_values(spark):
     january = [{"trip_period": "2021-01", "vendor_id": i, "extra": 0.0, "mta_tax": float(i)} for i in range(4)]
     march = [{"trip_period": "2021-03", "vendor_id": i + 4, "extra": -0.0, "mta_tax": float(i)} for i in range(4)] * 2

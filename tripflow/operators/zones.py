@@ -59,21 +59,29 @@ def hourly_balance(fact: DataFrame) -> DataFrame:
     return hours.withColumn("surplus", F.sum(F.col("arrivals") - F.col("departures")).over(until))
 
 
+def joined_runs(spans: DataFrame, *group: str) -> DataFrame:
+    """Per ``group``, ``spans`` of trips (``start``, ``end``, ``n``) with no gap over five minutes made one."""
+    in_order = Window.partitionBy(*group).orderBy("start")
+    near = trip_micros(F.lag("end").over(in_order), "start") <= SHARING_MICROS
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = spans.withColumn("begins", F.when(near, 0).otherwise(1)).withColumn("run", F.sum("begins").over(so_far))
+    return runs.groupBy(*group, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
+
+
 def shareable_rides(fact: DataFrame) -> DataFrame:
     """How many pairs of trips between the same two zones could have shared a cab.
 
     Two trips can share if their pickups are at most five minutes apart; a trip shares with
     one other.  Sorted by pickup, the trips fall into runs without a longer gap, and in each
     run neighbours pair up until at most one is left over, so no other choice gives more pairs.
+    Runs are found day by day and then joined across midnight: a day has few of them, however
+    many trips a busy pair of zones has.
     Trips with an unknown zone are left out; one without a pickup time shares with none.
     """
     pair = ["pu_location_id", "do_location_id"]
     known = fact.where(" and ".join(f"{zone} is not null and {zone} not in {UNKNOWN_ZONES}" for zone in pair))
-    starts = known.groupBy(*pair, PICKUP).agg(F.count(F.lit(1)).alias("n"))
-    in_order = Window.partitionBy(*pair).orderBy(PICKUP)
-    near = trip_micros(F.lag(PICKUP).over(in_order), PICKUP) <= SHARING_MICROS
-    starts = starts.withColumn("begins", F.when(near, 0).otherwise(1))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = starts.withColumn("run", F.sum("begins").over(so_far)).groupBy(*pair, "run")
-    runs = runs.agg(F.sum("n").alias("n"), F.sum(F.when(F.col(PICKUP).isNotNull(), F.col("n")).otherwise(0)).alias("timed"))
+    starts = known.groupBy(*pair, F.col(PICKUP).alias("start")).agg(F.count(F.lit(1)).alias("n"))
+    days = joined_runs(starts.withColumns({"end": F.col("start"), "day": calendar_date("start")}), *pair, "day")
+    timed = F.when(F.col("start").isNotNull(), F.col("n")).otherwise(0)
+    runs = joined_runs(days, *pair).withColumn("timed", timed)
     return runs.groupBy(*pair).agg(F.sum("n").alias("trips"), F.sum(F.expr("timed div 2")).alias("shared_pairs"))
