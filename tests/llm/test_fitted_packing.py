@@ -22,6 +22,32 @@ def test_words_give_the_tokenizers_ids():
     assert [np.frombuffer(tokenizer.encode(text), "<u4").tolist() for text in TEXTS] == expected
 
 
+def test_lower_case_marks_and_markers_keep_their_ids():
+    # Made-up words: capitals before combining marks, markers in capitals, runs of marks.
+    texts = ["H\u0331 T\u0308 h\u0331", "<|ENDOFTEXT|> <|endoftext|>", "WORD### word,%%% Word's 'S ''", "STRASSE ÉCOLE ECOLE\u0301", "K\u0345 ÿþ Ā"]
+    expected = [found.ids for found in Tokenizer.from_file(WORDS).encode_batch(texts, add_special_tokens=False)]
+    tokenizer = WordTokenizer(WORDS)
+    assert [np.frombuffer(tokenizer.encode(text), "<u4").tolist() for text in texts] == expected
+
+
+def test_common_words_are_learned_once_and_the_rest_is_bounded(monkeypatch):
+    tokenizer = WordTokenizer(WORDS)
+    tokenizer.limit = 50
+    learned = Counter()
+    learn = tokenizer.learn
+
+    def counted(word):
+        learned[word] += 1
+        return learn(word)
+
+    monkeypatch.setattr(tokenizer, "learn", counted)
+    tokenizer.known.learn = counted
+    for number in range(500):
+        tokenizer.encode(f"The common {'abcdefghij'[number % 10]}{'klmnopqrst'[number // 10 % 10]}{'uvwxy'[number // 100]}")
+        assert len(tokenizer.known) + len(tokenizer.known.earlier) <= 2 * tokenizer.limit + 6
+    assert learned[b"common"] == learned[b"the"] == 1
+
+
 def test_pieces_give_back_every_document(spark):
     docs = spark.createDataFrame([*enumerate(TEXTS), (None, "no id"), (90, None), (91, "twice"), (91, "twice")], "doc_id long, text string")
     rows = pack_whole_documents(docs.repartition(3), WORDS).collect()

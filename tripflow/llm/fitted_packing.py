@@ -13,9 +13,12 @@ what room is left.
 
 from __future__ import annotations
 
+import codecs
 import os
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,57 +37,78 @@ LONG = 1 / 4
 class WordTokenizer:
     """Token ids of texts under a tokenizer that never joins words across white space.
 
-    Ids come as little-endian 32-bit bytes.  Words met before are looked up, up to ``limit``.
+    Ids come as little-endian 32-bit bytes.  Words met lately are looked up: at least the last
+    ``limit`` different ones, at most twice as many and those of one text.
     The tokenizer must put text in lower case and keep letters apart from other characters:
     plain words then go straight to its model, which takes a fifth of the time.
     """
 
-    limit = 300_000
+    limit = 450_000
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.known = KnownWords(self.learn, {})
 
     def encode(self, text: str) -> bytes:
+        if len(self.known) > self.limit:
+            self.known = KnownWords(self.learn, dict(self.known))
+        data = text.encode()
+        # Lower case changes no ids, except in markers like <|endoftext|> and before combining marks (first byte CC or CD).
+        if b"<|" not in data and b"\xcc" not in data and b"\xcd" not in data:
+            data = data.lower()
         # Bytes split at ASCII white space alone, which no tokenizer rule takes for anything else.
-        words = text.encode().split()
-        known = self.known
-        if len(known) > self.limit:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self.learn(word.decode())
-        return b"".join(map(known.__getitem__, words))
-
-    def learn(self, word: str) -> bytes:
+        return b"".join(map(self.known.__getitem__, data.split()))
+
+    def learn(self, word: bytes) -> bytes:
         stem = word.rstrip(MARKS)
-        plain = stem.lower()
-        if not plain.isalpha() or max(plain) >= "\u0370":
-            return packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        key = plain.encode()
-        ids = self.known.get(key)
+        plain = stem.lower() if stem.isalpha() else plain_letters(stem)
+        if not plain:
+            return packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if plain == word:
+            letters, _ = codecs.charmap_decode(word, "strict", BYTE_LETTERS)
+            return packed([token.id for token in self.model.tokenize(letters)])
+        marks = word[len(stem) :]
+        return self.known[plain] + self.known[marks] if marks else self.known[plain]
+
+
+class KnownWords(dict):
+    """Token ids by word; a missing word is taken from ``earlier`` ones or learned."""
+
+    def __init__(self, learn: Callable[[bytes], bytes], earlier: dict[bytes, bytes]):
+        super().__init__()
+        self.learn, self.earlier = learn, earlier
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word)
         if ids is None:
-            letters = plain if plain.isascii() else key.decode("latin-1").translate(BYTE_LETTERS)
-            ids = self.known[key] = packed([token.id for token in self.model.tokenize(letters)])
-        if len(stem) < len(word):
-            marks = word[len(stem) :].encode()
-            if marks not in self.known:
-                self.known[marks] = packed(self.tokenizer.encode(marks.decode(), add_special_tokens=False).ids)
-            ids += self.known[marks]
+            ids = self.learn(word)
+        self[word] = ids
         return ids
 
 
+@cache
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that a task knows the words of those before it."""
+    return WordTokenizer(tokenizer_file)
+
+
+def plain_letters(word: bytes) -> bytes:
+    """The word in lower case if it has letters alone, of alphabets without special rules; else nothing."""
+    text = word.decode().lower()
+    return text.encode() if text.isalpha() and max(text) < "\u0370" else b""
+
+
 def packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-MARKS = ".,;:!?"
+MARKS = string.punctuation.encode()
 # Byte-level models write a byte without a printable Latin-1 character as one from U+0100 on, in order.
 UNPRINTABLE = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = {byte: 256 + nth for nth, byte in enumerate(UNPRINTABLE)}
+BYTE_LETTERS = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
 PIECES = pa.schema(
     [
@@ -106,7 +130,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_token: int, window:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(os.path.expandvars(tokenizer_file))
+        tokenizer = word_tokenizer(os.path.expandvars(tokenizer_file))
         end = np.array([end_token], "<u4").tobytes()
         seen = [0] * (window + 1)
         for batch in in_parts(batches):
