@@ -10,7 +10,7 @@ from tests.test_stopped_loads import FIRST, LAST, contents, tables
 from tripflow.errors import MissingMonthError
 from tripflow.operators.conform import conform_trips
 from tripflow.plans import load
-from tripflow.session import new_work_dir
+from tripflow.session import few_rows, new_work_dir
 from tripflow.sinks import FactTable
 from tripflow.sinks.journal import Journal
 
@@ -122,3 +122,10 @@ def test_summaries_open_few_files_after_many_refreshes(spark, monkeypatch):
 
 def test_an_absent_table_reads_as_empty(spark):
     assert FactTable(spark, new_work_dir(spark, "absent")).read().count() == 0
+
+
+def test_few_records_need_one_task(spark):
+    rows = few_rows(spark, [(1, None), (2, DAY)], "id long, day date")
+    assert rows.rdd.getNumPartitions() == 1
+    assert [tuple(row) for row in rows.collect()] == [(1, None), (2, DAY)]
+    assert few_rows(spark, [], "id long").count() == 0

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``."""
@@ -23,3 +24,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared root for one job's tables."""
     return f"{shared_root(spark)}/tripflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def few_rows(spark: SparkSession, records: list[tuple], schema: str) -> DataFrame:
+    """A frame of a few records in one part: by default each core gets one, and each part starts Python."""
+    return spark.createDataFrame(spark.sparkContext.parallelize(records, 1), schema)

@@ -28,6 +28,7 @@ from tripflow.operators.dedup import deduplicate
 from tripflow.operators.windows import DateLike, as_date, route_rows
 from tripflow.plans.load import refresh_summaries
 from tripflow.schema import DELIVERED_AT, FILE_MONTH, LOAD_DATE, PICKUP
+from tripflow.session import few_rows
 from tripflow.sinks.fact import FactTable
 from tripflow.sinks.summary import SummaryStore
 
@@ -38,7 +39,7 @@ ANY_AGE = "36500d"
 
 def announce(spark: SparkSession, arrivals: str, deliveries: list[tuple[str, str, str, dt.datetime]]) -> None:
     """Add one arrivals file: path, layout, file month and delivery time of complete deliveries."""
-    spark.createDataFrame(deliveries, ARRIVAL_SCHEMA).coalesce(1).write.mode("append").json(arrivals)
+    few_rows(spark, deliveries, ARRIVAL_SCHEMA).write.mode("append").json(arrivals)
 
 
 def month_of_path(path: str) -> str:
@@ -90,7 +91,7 @@ def apply_delivery(
     if not offered:
         return
     open_keys = sorted({(row[LOAD_DATE], row["trip_period"]) for row in offered})
-    wanted = F.broadcast(spark.createDataFrame(open_keys, f"{LOAD_DATE} date, trip_period string"))
+    wanted = F.broadcast(few_rows(spark, open_keys, f"{LOAD_DATE} date, trip_period string"))
     fact.append(deduplicate(staged.join(wanted, [LOAD_DATE, "trip_period"], "left_semi")), seen)
     if summaries is not None:
         refresh_summaries(fact, summaries)
